@@ -320,8 +320,10 @@ def report_backfill(
     by all (subscription, month) windows. Stored with one partition per as_of
     month; a rerun of a month replaces only that month."""
     subs = S.read_subscriptions(spark, tables_dir)
-    months = spark.createDataFrame([(m,) for m in _month_starts(first_month, last_month)], "as_of DATE")
-    windows = SUB.subscription_windows(subs.select("subscription_id").crossJoin(F.broadcast(months)))
+    month_list = _month_starts(first_month, last_month)
+    months = spark.createDataFrame([(m,) for m in month_list], "as_of DATE")
+    per_month = subs.select("subscription_id", F.explode(F.array(*[F.lit(m) for m in month_list])).alias("as_of"))
+    windows = SUB.subscription_windows(per_month)
     daily = daily_report_counts(master_rows(spark, tables_dir))
     by = ["as_of", "subscription_id", "date_start", "date_end"]
     counts = _subscription_day_counts(daily, windows, subs, by)

@@ -47,8 +47,11 @@ def write_replacing(
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
     """The current content of a table written by `write_replacing`."""
     keys = list(keys)
-    data = spark.read.option("basePath", f"{root}/data").parquet(f"{root}/data")
-    commits = spark.read.parquet(f"{root}/commits")
+    run = T.StructField(RUN, T.StringType())
+    data_schema = T.StructType([*schema.fields, run])
+    commit_schema = T.StructType([*[schema[k] for k in keys], run])
+    data = spark.read.schema(data_schema).option("basePath", f"{root}/data").parquet(f"{root}/data")
+    commits = spark.read.schema(commit_schema).parquet(f"{root}/commits")
     if keys:
         latest = commits.groupBy(*keys).agg(F.max(RUN).alias(RUN))
         data = data.join(latest, [*keys, RUN], "left_semi")

@@ -5,7 +5,9 @@ import os
 import pytest
 
 from oracle import assert_same, duck
+from pipewatch.plans import history as HI
 from pipewatch.plans import logs as G
+from pipewatch.plans import overview as X
 from pipewatch.plans import rates as R
 from pipewatch.plans import reports as P
 from pipewatch.plans import runs as U
@@ -35,6 +37,8 @@ CASES = {
 }
 CASES.update(U.ORACLE_CASES)
 CASES.update(G.ORACLE_CASES)
+CASES.update(HI.ORACLE_CASES)
+CASES.update(X.ORACLE_CASES)
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
 
