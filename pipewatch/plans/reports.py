@@ -20,6 +20,8 @@ from pipewatch.functions import history as H
 from pipewatch.operators import levels as L
 from pipewatch.operators import subscriptions as SUB
 from pipewatch.plans.common import REPORT_GRAIN, daily_report_counts, master_rows, source_folder
+
+__all__ = ["master_rows"]
 from pipewatch.sources import store
 from pipewatch.sources import tables as S
 
