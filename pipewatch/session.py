@@ -51,13 +51,25 @@ def storage_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def local_path(uri: str) -> str | None:
+    """The local path of a `file:` URI or plain path, else None."""
+    if uri.startswith("file:"):
+        rest = uri[len("file:"):]
+        return "/" + rest.lstrip("/")
+    if ":" not in uri.split("/", 1)[0]:
+        return uri
+    return None
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A stable folder for one job's stored tables and stream progress."""
     root = storage_root(spark)
-    path = f"{root}/pipewatch/{job}"
-    if "://" not in path:
+    local = local_path(root)
+    if local is not None:
+        path = f"{local}/pipewatch/{job}"
         os.makedirs(path, exist_ok=True)
-    return path
+        return path
+    return f"{root}/pipewatch/{job}"
 
 
 def new_run_id() -> str:
