@@ -17,8 +17,10 @@ from pipewatch.plans.common import REPORT_GRAIN, master_rows
 from pipewatch.plans.reports import MASTER_CTE, REPORT_LEVELS_CTE
 from pipewatch.sources import tables as S
 
-RUNNING = F.col("event_name") == "RUNNING"
-FAILED = F.col("event_name") == "FAILED"
+
+
+def _is(status: str):
+    return F.col("event_name") == status
 
 
 def _rate_columns(runs: str = "runs", failures: str = "failures", out: str = "failure_rate"):
@@ -245,7 +247,7 @@ def _name_counts_by_period(spark: SparkSession, tables_dir: str, as_of) -> DataF
         .agg(
             H.count_status(F.col("event_name"), "RUNNING").alias("runs"),
             H.count_status(F.col("event_name"), "FAILED").alias("failures"),
-            F.min(F.when(FAILED, ts)).alias("first_failure_ts"),
+            F.min(F.when(_is("FAILED"), ts)).alias("first_failure_ts"),
         )
     )
     windows = _two_windows(spark, tables_dir, as_of)
@@ -353,8 +355,8 @@ def client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.count_distinct("task_id").alias("tasks"),
-        F.count(F.when(RUNNING, 1)).alias("runs"),
-        F.count(F.when(FAILED, 1)).alias("failures"),
+        F.count(F.when(_is("RUNNING"), 1)).alias("runs"),
+        F.count(F.when(_is("FAILED"), 1)).alias("failures"),
         F.count_distinct("host").alias("hosts"),
     )
 
@@ -375,14 +377,14 @@ def approx_distinct_tasks(spark: SparkSession, tables_dir: str, relative_sd: flo
     master = master_rows(spark, tables_dir)
     return master.groupBy("client_id", "yearmo").agg(
         F.approx_count_distinct("task_id", relative_sd).cast("double").alias("distinct_tasks"),
-        F.count(F.when(RUNNING, 1)).alias("runs"),
+        F.count(F.when(_is("RUNNING"), 1)).alias("runs"),
     )
 
 
 def _daily_status(master: DataFrame, keys=()) -> DataFrame:
     return master.groupBy(*keys, F.col("ts").cast("date").alias("day")).agg(
-        F.count(F.when(RUNNING, 1)).alias("runs"),
-        F.count(F.when(FAILED, 1)).alias("failures"),
+        F.count(F.when(_is("RUNNING"), 1)).alias("runs"),
+        F.count(F.when(_is("FAILED"), 1)).alias("failures"),
     )
 
 
