@@ -521,3 +521,27 @@ ORACLE_CASES = {
     "engine_error_timeline": (engine_error_timeline, ENGINE_ERROR_TIMELINE_SQL),
     "python_tracebacks": (python_tracebacks, PYTHON_TRACEBACKS_SQL),
 }
+
+
+def error_message_clusters(spark: SparkSession, tables_dir: str, sketch: int = 4, seed: int = 7) -> DataFrame:
+    """Clusters error lines of all logs by the tokens they share.
+
+    Each line is lower-cased with digit runs masked and split into word
+    tokens; its cluster key is the bottom-`sketch` set of its distinct tokens
+    under a seeded hash (a min-hash sketch), so lines whose token sets are
+    mostly alike share a key without comparing lines pairwise. Output per
+    cluster: line and file counts, the kinds of log it occurs in, the key
+    tokens and the smallest line as an example.
+    """
+    t = _both(spark, tables_dir).withColumn("line", LG.strip_cr(F.col("line"))).where(LG.is_error(F.col("line")))
+    words = F.array_distinct(F.filter(F.split(F.regexp_replace(F.lower("line"), "[0-9]+", "#"), "[^a-z#_]+"), lambda w: F.length(w) > 1))
+    hashed = F.transform(words, lambda w: F.struct(F.xxhash64(F.lit(seed), w).alias("h"), w.alias("w")))
+    key = F.transform(F.slice(F.array_sort(hashed), 1, sketch), lambda x: x["w"])
+    keyed = t.withColumn("key_tokens", key).where(F.size("key_tokens") > 0)
+    return keyed.groupBy("key_tokens").agg(
+        F.xxhash64("key_tokens").alias("cluster_id"),
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("path").alias("files"),
+        F.array_sort(F.collect_set("source")).alias("sources"),
+        F.min("line").alias("example_line"),
+    ).select("cluster_id", "lines", "files", "sources", "key_tokens", "example_line")

@@ -501,3 +501,39 @@ SELECT a.name, a.yearmo, CAST(a.runs AS BIGINT) AS runs, CAST(a.failures AS BIGI
        b.rate AS prev_rate, a.rate - b.rate AS rate_change
 FROM r a LEFT JOIN r b ON a.name = b.name AND b.yearmo = a.prev_yearmo
 """
+
+
+def failure_rate_changepoints(
+    spark: SparkSession, tables_dir: str, days: int = 14, min_runs: int = 20, min_shift: float = 0.2
+) -> DataFrame:
+    """Days where a family's failure rate moves to a new level and stays.
+
+    For each family and day d with runs, the rate over the `days` days before
+    d is compared with the rate over d and the `days - 1` days after it; both
+    sides need `min_runs` runs. A day is a change point when the shift is at
+    least `min_shift` and is the largest shift within `days` days either side.
+    The windows run over the per-day table of each family, whose size is
+    bounded by the calendar.
+    """
+    daily = _daily_status(master_rows(spark, tables_dir), ["name"]).withColumn("d", F.unix_date("day"))
+    order = Window.partitionBy("name").orderBy("d")
+    before = order.rangeBetween(-days, -1)
+    after = order.rangeBetween(0, days - 1)
+    sides = daily.select(
+        "name",
+        "day",
+        "d",
+        F.sum("runs").over(before).alias("runs_before"),
+        F.sum("failures").over(before).alias("failures_before"),
+        F.sum("runs").over(after).alias("runs_after"),
+        F.sum("failures").over(after).alias("failures_after"),
+    ).where((F.col("runs_before") >= min_runs) & (F.col("runs_after") >= min_runs))
+    rb = H.ratio(F.col("failures_before"), F.col("runs_before"))
+    ra = H.ratio(F.col("failures_after"), F.col("runs_after"))
+    shifted = sides.select("name", "day", "d", rb.alias("rate_before"), ra.alias("rate_after"), (ra - rb).alias("shift"))
+    near = Window.partitionBy("name").orderBy("d").rangeBetween(-days, days)
+    return (
+        shifted.withColumn("_peak", F.max(F.abs("shift")).over(near))
+        .where((F.abs("shift") >= min_shift) & (F.abs("shift") == F.col("_peak")))
+        .select("name", "day", "rate_before", "rate_after", "shift")
+    )
