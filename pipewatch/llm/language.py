@@ -87,19 +87,18 @@ class LanguageModel:
     def compile(self) -> None:
         """Works out the code length of every symbol after every context."""
         for keys, n in self.counts:
-            p = np.full((1, SYMBOLS), 1 / SYMBOLS)
+            p = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
             for order in range(ORDER + 1):
-                seen = np.bincount(keys % SYMBOLS ** (order + 1), n, SYMBOLS ** (order + 1)).reshape(-1, SYMBOLS)
-                shorter = np.tile(p, (len(seen) // len(p), 1))
-                known = np.flatnonzero(seen.any(axis=1))
-                c, q = seen[known], shorter[known]
+                window = keys % SYMBOLS ** (order + 1)
+                known, row = np.unique(window // SYMBOLS, return_inverse=True)
+                c = np.bincount(row * SYMBOLS + window % SYMBOLS, n, len(known) * SYMBOLS).reshape(-1, SYMBOLS)
+                p = np.tile(p, (SYMBOLS if order else 1, 1))
                 total, kinds = c.sum(axis=1, keepdims=True), (c > 0).sum(axis=1, keepdims=True)
-                left = np.where(c > 0, 0, q)
+                left = np.where(c > 0, 0, p[known])
                 rest = left.sum(axis=1, keepdims=True)
                 escape = np.where(rest > 0, kinds / (total + kinds), 0)
-                shorter[known] = c / total * (1 - escape) + left * (escape / np.where(rest > 0, rest, 1))
-                p = shorter
-            self.bits.append(-np.log2(p).astype(np.float32).ravel())
+                p[known] = c / total * (1 - escape) + left * (escape / np.where(rest > 0, rest, 1))
+            self.bits.append(-np.log2(p, out=p).ravel())
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits that each text takes under each language (texts x languages)."""
