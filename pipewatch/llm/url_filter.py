@@ -63,7 +63,8 @@ def grow(paths: DataFrame, depth: int) -> DataFrame:
     rows = paths.withColumn("segment", F.coalesce(segment, F.lit("")))
     branch = ["host", "template"]
     counts = rows.groupBy(*branch, "segment").agg(F.sum("pages").alias("n"))
-    totals = counts.groupBy(*branch).agg(F.sum("n").alias("total"))
+    # Saved, so that a host with most of the paths can be split in the join.
+    totals = counts.groupBy(*branch).agg(F.sum("n").alias("total")).checkpoint()
     common = counts.join(totals, branch).where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("total")))
     rows = rows.join(common.select(*branch, "segment", F.lit(True).alias("common")), [*branch, "segment"], "left")
     name = F.when(F.col("segment") == "", "").when(F.col("common"), F.col("segment")).otherwise("*")
@@ -103,7 +104,7 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
     # The path starts with a slash, so its first part is empty.
     segments = F.slice(F.split("path", "/"), 2, DEPTH)
     paths = ruled.groupBy("host", segments.alias("segments")).agg(F.count("*").alias("pages"), F.sum(blocked).alias("blocked"))
-    hosts = paths.groupBy("host").agg((F.sum("blocked") / (F.sum("pages") + BORROWED)).alias("purity"))
+    hosts = paths.groupBy("host").agg((F.sum("blocked") / (F.sum("pages") + BORROWED)).alias("purity")).checkpoint()
     tree = paths.join(hosts, "host").withColumn("template", F.lit(""))
     for depth in range(DEPTH):
         tree = grow(tree, depth).checkpoint()
