@@ -123,6 +123,18 @@ def hour_of(ts: Column) -> Column:
     return F.hour(ts)
 
 
+def micros_of(ts: Column) -> Column:
+    """Microseconds since 1970 of a zone-less timestamp, whatever the session's
+    time zone."""
+    seconds = F.unix_date(ts.cast("date")) * F.lit(86_400).cast("long") + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def hour_start(ts: Column) -> Column:
+    """A zone-less timestamp cut to its hour."""
+    return ts.cast("date").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(ts))
+
+
 def weekday_of(ts: Column) -> Column:
     """Day of week with Monday = 0."""
     return F.weekday(ts)

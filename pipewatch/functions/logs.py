@@ -128,7 +128,9 @@ def _any_contains(text: Column, needles) -> Column:
 
 
 def is_flagged(line: Column, rules: LogRules = LITERAL) -> Column:
-    return _any_contains(F.lower(line), [rules.text(i) for i in rules.indicators])
+    """Whether the lower-cased line contains an indicator. Indicators that keep
+    a capital in this mode can't match, and are not looked for."""
+    return _any_contains(F.lower(line), [t for i in rules.indicators if (t := rules.text(i)) == t.lower()])
 
 
 def is_suppressed(line: Column, rules: LogRules = LITERAL) -> Column:

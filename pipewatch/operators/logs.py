@@ -18,13 +18,21 @@ from pipewatch.functions import logs as LG
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Lines with one trailing carriage return removed."""
+    """Lines with one trailing carriage return removed. Filter before this: no
+    search text holds a carriage return, and Spark would otherwise strip each
+    line anew for every text it looks for."""
     return lines.select("path", "line_no", LG.strip_cr(F.col("line")).alias("line"))
 
 
 def step_log_lines(script_lines: DataFrame, layout: LG.LogLayout = LG.LogLayout()) -> DataFrame:
-    """Cleaned lines of step logs only (`<workspace>/02_Logs/**/*.log`)."""
-    return clean_lines(script_lines.where(LG.is_step_log(F.col("path"), layout)))
+    """Lines of step logs only (`<workspace>/02_Logs/**/*.log`), as stored."""
+    return script_lines.where(LG.is_step_log(F.col("path"), layout)).select("path", "line_no", "line")
+
+
+def redirect_lines(lines: DataFrame, rules: LG.LogRules = LG.LITERAL) -> DataFrame:
+    """(path, line_no, pointer) of the lines that redirect to a Spark log."""
+    found = clean_lines(lines.where(LG.is_marker(F.col("line"), rules)))
+    return found.select("path", "line_no", LG.pointer(F.col("line"), rules).alias("pointer"))
 
 
 def first_errors(step_lines: DataFrame, rules: LG.LogRules = LG.LITERAL) -> DataFrame:
@@ -35,14 +43,12 @@ def first_errors(step_lines: DataFrame, rules: LG.LogRules = LG.LITERAL) -> Data
     spark_logfile.
     """
     errors = (
-        step_lines.where(LG.is_error(F.col("line"), rules))
+        clean_lines(step_lines.where(LG.is_error(F.col("line"), rules)))
         .groupBy("path")
         .agg(F.min(F.struct("line_no", "line")).alias("e"))
         .select("path", F.col("e.line_no").alias("err_no"), F.col("e.line").alias("message"))
     )
-    markers = step_lines.where(LG.is_marker(F.col("line"), rules)).select(
-        "path", F.col("line_no").alias("m_no"), LG.pointer(F.col("line"), rules).alias("ptr")
-    )
+    markers = redirect_lines(step_lines, rules).toDF("path", "m_no", "ptr")
     in_force = (
         markers.join(errors.select("path", "err_no"), "path")
         .where(F.col("m_no") <= F.col("err_no"))
@@ -64,9 +70,8 @@ def last_errors(engine_lines: DataFrame, rules: LG.LogRules = LG.LITERAL) -> Dat
     Output: spark_logfile, error_line_no, error_lines, spark_error_message,
     spark_error_description.
     """
-    lines = clean_lines(engine_lines)
     last = (
-        lines.where(LG.is_error(F.col("line"), rules))
+        clean_lines(engine_lines.where(LG.is_error(F.col("line"), rules)))
         .groupBy("path")
         .agg(F.max(F.struct("line_no", "line")).alias("e"), F.count(F.lit(1)).alias("error_lines"))
     )

@@ -87,7 +87,7 @@ def running(
 
 def hour_bucket(ts: str = "ts") -> Column:
     """Hours since the epoch: a bucket monotone in a timestamp."""
-    return F.floor(F.unix_micros(F.col(ts).cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
+    return (F.unix_date(F.col(ts).cast("date")) * 24 + F.hour(ts)).cast("long")
 
 
 def range_bucket(col: str, width: int = 1 << 16) -> Column:

@@ -1,8 +1,8 @@
 """Report subscriptions: reporting windows and client matching.
 
 Client patterns are regular expressions, so matching them is a theta join.
-It is evaluated only between the distinct client codes and the subscriptions,
-both small; the resulting (client_id, subscription_id) pairs then meet the
+It is evaluated only between the distinct client codes and the subscriptions;
+the resulting (client_id, subscription_id) pairs then meet the
 data through an ordinary equi-join. Each subscription's patterns are joined
 into one alternation, so an event matching several patterns of a
 subscription still counts once for it.
@@ -15,13 +15,8 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions import history as H
 
-# Largest side a pattern match may broadcast to the other.
-BROADCAST_LIMIT = 100_000
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when `df` has at most `limit` rows; reads no more than limit + 1."""
-    return df.limit(limit + 1).count() <= limit
+# Blocks that subscriptions are dealt into for matching.
+MATCH_BLOCKS = 64
 
 
 def subscription_windows(subscriptions: DataFrame, as_of: str = "as_of") -> DataFrame:
@@ -38,17 +33,13 @@ def subscription_windows(subscriptions: DataFrame, as_of: str = "as_of") -> Data
 def client_matches(clients: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """(client_id, subscription_id) for every subscription matching a client.
 
-    A null or empty pattern list matches every client. The smaller side is
-    broadcast after its row count is checked; when neither side is small the
-    job stops rather than fall back to a cartesian product.
+    A null or empty pattern list matches every client. Subscriptions lie in
+    blocks and every client code visits each block once, so the patterns are
+    tried in parallel, by one plan for any number of codes and subscriptions.
     """
-    subs = subscriptions.select("subscription_id", "client_patterns")
+    block = F.pmod(F.xxhash64("subscription_id"), F.lit(MATCH_BLOCKS)).cast("int")
+    subs = subscriptions.select("subscription_id", "client_patterns", block.alias("block"))
     codes = clients.select("client_id").where(F.col("client_id").isNotNull()).distinct()
-    cond = H.matches_pattern_array(F.col("client_id"), F.col("client_patterns"))
-    if row_count_at_most(subs, BROADCAST_LIMIT):
-        pairs = codes.join(F.broadcast(subs), cond, "inner")
-    elif row_count_at_most(codes, BROADCAST_LIMIT):
-        pairs = F.broadcast(codes).join(subs, cond, "inner")
-    else:
-        raise ValueError("too many subscriptions and client codes to match patterns by broadcast")
-    return pairs.select("client_id", "subscription_id")
+    visits = codes.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(MATCH_BLOCKS - 1))))
+    matching = H.matches_pattern_array(F.col("client_id"), F.col("client_patterns"))
+    return visits.join(subs, "block").where(matching).select("client_id", "subscription_id")

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from pipewatch.functions import logs as LG
 from pipewatch.operators import logs as OL
 from pipewatch.operators import sequence as Q
+from pipewatch.operators.components import connected_components
+from pipewatch.plans.rates import SKETCH_BITS
+from pipewatch.session import storage_root
 from pipewatch.sources import tables as S
 
 LAYOUT = LG.LogLayout()
@@ -238,7 +241,8 @@ def first_error_context(spark: SparkSession, tables_dir: str, before: int = 3) -
     w = Window.partitionBy("script_file_path").orderBy(F.col("line_no").desc())
     ctx = above.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= before)
     err = lines.where(F.col("line_no") == F.col("script_error_line_no")).select("script_file_path", F.lit(0).alias("offset"), "line_no", "line")
-    return err.unionByName(ctx.select("script_file_path", (-F.col("rn")).alias("offset"), "line_no", "line"))
+    found = err.unionByName(ctx.select("script_file_path", (-F.col("rn")).alias("offset"), "line_no", "line"))
+    return found.withColumn("line", LG.strip_cr(F.col("line")))
 
 
 FIRST_ERROR_CONTEXT_SQL = f"""
@@ -254,8 +258,8 @@ def log_pointer_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (step log, pointer) pair with where and how often it is named."""
     step = OL.step_log_lines(S.read_script_lines(spark, tables_dir), LAYOUT)
     return (
-        step.where(LG.is_marker(F.col("line")))
-        .groupBy(F.col("path").alias("script_file_path"), LG.pointer(F.col("line")).alias("pointer"))
+        OL.redirect_lines(step)
+        .groupBy(F.col("path").alias("script_file_path"), "pointer")
         .agg(F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"), F.count(F.lit(1)).alias("markers"))
     )
 
@@ -292,8 +296,8 @@ UNION ALL SELECT 'engine', path, line_no, line FROM engine_log_lines WHERE conta
 
 
 def _error_templates(lines: DataFrame) -> DataFrame:
-    clean = lines.withColumn("line", LG.strip_cr(F.col("line")))
-    return clean.where(LG.is_error(F.col("line"))).withColumn("template", LG.message_template(F.col("line")))
+    errors = lines.where(LG.is_error(F.col("line"))).withColumn("line", LG.strip_cr(F.col("line")))
+    return errors.withColumn("template", LG.message_template(F.col("line")))
 
 
 def error_message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,12 +346,12 @@ SELECT template, lines_estimate FROM c WHERE lines_estimate >= (SELECT sum(lines
 """
 
 
-def approx_distinct_templates_per_workspace(spark: SparkSession, tables_dir: str, relative_sd: float = 0.01) -> DataFrame:
-    """Error lines and a HyperLogLog++ estimate of distinct templates per workspace."""
+def approx_distinct_templates_per_workspace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error lines and a HyperLogLog estimate of distinct templates per workspace."""
     t = _error_templates(S.read_script_lines(spark, tables_dir))
     return t.groupBy(LG.workspace(F.col("path"), LAYOUT).alias("workspace")).agg(
         F.count(F.lit(1)).alias("error_lines"),
-        F.approx_count_distinct("template", relative_sd).cast("double").alias("distinct_templates"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("template", SKETCH_BITS)).cast("double").alias("distinct_templates"),
     )
 
 
@@ -380,7 +384,7 @@ def error_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines, error, suppressed and marker lines of every step log and Spark log."""
     script, engine = _lines(spark, tables_dir)
     parts = []
-    for source, lines in (("script", OL.step_log_lines(script, LAYOUT)), ("engine", OL.clean_lines(engine))):
+    for source, lines in (("script", OL.step_log_lines(script, LAYOUT)), ("engine", engine)):
         line = F.col("line")
         flagged = LG.is_flagged(line)
         supp = LG.is_suppressed(line)
@@ -416,7 +420,7 @@ UNION ALL
 
 def engine_error_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spark error lines per day (from their own time stamp) and cause."""
-    lines = OL.clean_lines(S.read_engine_lines(spark, tables_dir))
+    lines = S.read_engine_lines(spark, tables_dir)
     line = F.col("line")
     stamped = line.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
     day = F.try_to_date(F.concat(F.lit("20"), F.substring(line, 1, 8)), "yyyy/MM/dd")
@@ -523,25 +527,29 @@ ORACLE_CASES = {
 }
 
 
-def error_message_clusters(spark: SparkSession, tables_dir: str, sketch: int = 4, seed: int = 7) -> DataFrame:
-    """Clusters error lines of all logs by the tokens they share.
+def error_message_clusters(spark: SparkSession, tables_dir: str, bands: int = 8, rows: int = 2) -> DataFrame:
+    """Clusters error lines of all logs by the words they share.
 
-    Each line is lower-cased with digit runs masked and split into word
-    tokens; its cluster key is the bottom-`sketch` set of its distinct tokens
-    under a seeded hash (a min-hash sketch), so lines whose token sets are
-    mostly alike share a key without comparing lines pairwise. Output per
-    cluster: line and file counts, the kinds of log it occurs in, the key
-    tokens and the smallest line as an example.
+    Lines with the same set of words, in lower case and with digits masked, are
+    one message. Each message has `bands` keys of `rows` MinHash values of its
+    words; messages with a key in common are linked, and a cluster is what is
+    connected by links. Output per cluster: messages, line and file counts, the
+    kinds of log it occurs in, and its smallest line as an example.
     """
-    t = _both(spark, tables_dir).withColumn("line", LG.strip_cr(F.col("line"))).where(LG.is_error(F.col("line")))
-    words = F.array_distinct(F.filter(F.split(F.regexp_replace(F.lower("line"), "[0-9]+", "#"), "[^a-z#_]+"), lambda w: F.length(w) > 1))
-    hashed = F.transform(words, lambda w: F.struct(F.xxhash64(F.lit(seed), w).alias("h"), w.alias("w")))
-    key = F.transform(F.slice(F.array_sort(hashed), 1, sketch), lambda x: x["w"])
-    keyed = t.withColumn("key_tokens", key).where(F.size("key_tokens") > 0)
-    return keyed.groupBy("key_tokens").agg(
-        F.xxhash64("key_tokens").alias("cluster_id"),
+    storage_root(spark)
+    errors = _both(spark, tables_dir).where(LG.is_error(F.col("line"))).withColumn("line", LG.strip_cr(F.col("line")))
+    words = F.filter(F.split(F.regexp_replace(F.lower("line"), "[0-9]+", "#"), "[^a-z#_]+"), lambda w: F.length(w) > 1)
+    lines = errors.withColumn("words", F.array_sort(F.array_distinct(words))).where(F.size("words") > 0)
+    lines = lines.withColumn("message", F.xxhash64("words"))
+    lowest = lambda seed: F.array_min(F.transform("words", lambda w: F.xxhash64(F.lit(seed), w)))
+    keys = [F.xxhash64(F.lit(b), *[lowest(b * rows + r) for r in range(rows)]) for b in range(bands)]
+    keyed = lines.groupBy("message", "words").agg(F.count("*")).select("message", F.explode(F.array(*keys)).alias("key")).checkpoint()
+    heads = keyed.groupBy("key").agg(F.min("message").alias("head")).checkpoint()
+    clusters = connected_components(keyed.join(heads, "key").select("message", "head")).toDF("message", "cluster_id")
+    return lines.join(clusters, "message").groupBy("cluster_id").agg(
+        F.count_distinct("message").alias("messages"),
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("path").alias("files"),
         F.array_sort(F.collect_set("source")).alias("sources"),
         F.min("line").alias("example_line"),
-    ).select("cluster_id", "lines", "files", "sources", "key_tokens", "example_line")
+    )

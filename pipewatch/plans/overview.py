@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pipewatch.functions import history as H
 from pipewatch.functions import logs as LG
 from pipewatch.operators import logs as OL
+from pipewatch.operators.components import connected_components
 from pipewatch.plans.common import master_rows
 from pipewatch.plans.logs import LAYOUT, TRIAGE_CTE, _q, _sql_workspace, _triage
 from pipewatch.plans.reports import MASTER_CTE
@@ -63,47 +64,22 @@ FROM r FULL OUTER JOIN l ON r.client_id = l.client_id
 
 def redirect_links(script_lines: DataFrame) -> DataFrame:
     """(script_file_path, pointer) for every non-empty redirect of a step log."""
-    step = OL.step_log_lines(script_lines, LAYOUT)
-    return (
-        step.where(LG.is_marker(F.col("line")))
-        .select(F.col("path").alias("s"), LG.pointer(F.col("line")).alias("p"))
-        .where(F.col("p") != "")
-        .distinct()
-    )
-
-
-def connected_groups(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Connected components of a bipartite graph given as edges (s, p).
-
-    Min-label propagation: every s starts with itself as label, pointers take
-    the smallest label of their s nodes and s nodes the smallest label of
-    their pointers, until no label changes. Each round is one join and one
-    partial aggregate per side; the labels are checkpointed every round so
-    the lineage stays short. Returns (s, label) with label = the smallest s
-    of the component.
-    """
-    labels = edges.select("s").distinct().withColumn("label", F.col("s")).checkpoint()
-    for _ in range(max_iterations):
-        p_label = edges.join(labels, "s").groupBy("p").agg(F.min("label").alias("label"))
-        s_label = edges.join(p_label, "p").groupBy("s").agg(F.min("label").alias("new"))
-        step = labels.join(s_label, "s").select("s", F.least("label", "new").alias("label"), (F.col("new") < F.col("label")).alias("moved"))
-        step = step.checkpoint()
-        if step.where("moved").limit(1).count() == 0:
-            return step.select("s", "label")
-        labels = step.select("s", "label")
-    raise RuntimeError("connected components did not converge")
+    found = OL.redirect_lines(OL.step_log_lines(script_lines, LAYOUT)).where("pointer <> ''")
+    return found.select(F.col("path").alias("script_file_path"), "pointer").distinct()
 
 
 def shared_log_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Step logs connected through shared Spark log pointers, grouped."""
+    """Step logs connected through shared Spark log pointers, grouped. A group
+    is named after its first step log."""
     storage_root(spark)
-    edges = redirect_links(S.read_script_lines(spark, tables_dir))
-    groups = connected_groups(edges)
-    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    ptrs = edges.join(groups, "s").groupBy("label").agg(F.count_distinct("p").alias("pointers"))
-    return groups.join(sizes, "label").join(ptrs, "label").select(
-        F.col("s").alias("script_file_path"), F.col("label").alias("group_id"), "group_size", "pointers"
+    links = redirect_links(S.read_script_lines(spark, tables_dir)).checkpoint()
+    # Every step log of a pointer is linked to the pointer's first one.
+    heads = links.groupBy("pointer").agg(F.min("script_file_path").alias("head")).checkpoint()
+    groups = connected_components(links.join(heads, "pointer").select("script_file_path", "head")).toDF("script_file_path", "group_id")
+    sizes = links.join(groups, "script_file_path").groupBy("group_id").agg(
+        F.count_distinct("script_file_path").alias("group_size"), F.count_distinct("pointer").alias("pointers")
     )
+    return groups.join(sizes, "group_id").select("script_file_path", "group_id", "group_size", "pointers")
 
 
 SHARED_LOG_GROUPS_SQL = f"""

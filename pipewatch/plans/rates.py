@@ -237,7 +237,8 @@ def _two_windows(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
 
 
 def _name_counts_by_period(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    master = master_rows(spark, tables_dir)
+    windows = _two_windows(spark, tables_dir, as_of)
+    master = master_rows(spark, tables_dir, *windows.agg(F.min("date_start"), F.max("date_end")).first())
     ts = F.col("ts")
     day = ts.cast("date")
     daily = (
@@ -250,7 +251,6 @@ def _name_counts_by_period(spark: SparkSession, tables_dir: str, as_of) -> DataF
             F.min(F.when(_is("FAILED"), ts)).alias("first_failure_ts"),
         )
     )
-    windows = _two_windows(spark, tables_dir, as_of)
     inside = H.day_window_contains(F.col("day"), F.col("is_midnight"), F.col("date_start"), F.col("date_end"))
     return (
         daily.join(F.broadcast(windows), inside, "inner")
@@ -344,6 +344,32 @@ g AS (
 SELECT name, failures_current, runs_current, first_failure_ts FROM g WHERE failures_current > 0 AND f_prev = 0
 """
 
+
+def host_failure_excess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's failures beside what its mix of task families predicts, to
+    tell bad hosts from hosts that merely run fragile tasks."""
+    counts = master_rows(spark, tables_dir).groupBy("name", "host").agg(
+        H.count_status(F.col("event_name"), "RUNNING").alias("runs"), H.count_status(F.col("event_name"), "FAILED").alias("failures")
+    )
+    families = counts.groupBy("name").agg(H.ratio(F.sum("failures"), F.sum("runs")).alias("rate"))
+    expected = F.sum(F.col("runs") * F.coalesce("rate", F.lit(0.0)))
+    hosts = counts.where(F.col("host").isNotNull()).join(families, "name").groupBy("host")
+    return hosts.agg(F.sum("runs").alias("runs"), F.sum("failures").alias("failures"), expected.alias("expected_failures")).withColumn(
+        "failure_ratio", H.ratio(F.col("failures"), F.col("expected_failures"))
+    )
+
+
+HOST_FAILURE_EXCESS_SQL = f"""
+WITH {MASTER_CTE},
+c AS (SELECT name, host, count(*) FILTER (WHERE event_name = 'RUNNING') AS runs,
+             count(*) FILTER (WHERE event_name = 'FAILED') AS failures FROM master GROUP BY ALL),
+f AS (SELECT name, CASE WHEN sum(runs) > 0 THEN sum(failures) / sum(runs) ELSE 0 END AS rate FROM c GROUP BY name),
+h AS (SELECT host, CAST(sum(runs) AS BIGINT) AS runs, CAST(sum(failures) AS BIGINT) AS failures,
+             CAST(sum(runs * rate) AS DOUBLE) AS expected_failures
+      FROM c JOIN f USING (name) WHERE host IS NOT NULL GROUP BY host)
+SELECT *, CASE WHEN expected_failures <> 0 THEN failures / expected_failures END AS failure_ratio FROM h
+"""
+
 # ---------------------------------------------------------------------------
 # Profiles and time series
 
@@ -371,12 +397,16 @@ FROM master GROUP BY client_id
 """
 
 
-def approx_distinct_tasks(spark: SparkSession, tables_dir: str, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct tasks per client and month from a HyperLogLog++ sketch
-    (standard error `relative_sd`), with exact run counts."""
+# Size of the distinct-count sketches (log2 of their buckets): a standard error under 1%.
+SKETCH_BITS = 14
+
+
+def approx_distinct_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct tasks per client and month from a HyperLogLog sketch, with exact
+    run counts."""
     master = master_rows(spark, tables_dir)
     return master.groupBy("client_id", "yearmo").agg(
-        F.approx_count_distinct("task_id", relative_sd).cast("double").alias("distinct_tasks"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("task_id", SKETCH_BITS)).cast("double").alias("distinct_tasks"),
         F.count(F.when(_is("RUNNING"), 1)).alias("runs"),
     )
 

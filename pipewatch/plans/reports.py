@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pipewatch.functions import history as H
+from pipewatch.operators import history as OH
 from pipewatch.operators import levels as L
 from pipewatch.operators import subscriptions as SUB
 from pipewatch.plans.common import REPORT_GRAIN, daily_report_counts, master_rows, source_folder
@@ -156,20 +157,32 @@ FROM subscriptions
 """
 
 
-def _subscription_day_counts(daily: DataFrame, windows: DataFrame, subscriptions: DataFrame, by: list[str]) -> DataFrame:
+def _daily_counts_of(spark: SparkSession, tables_dir: str, windows: DataFrame) -> DataFrame:
+    """Counts per day from the earliest start to the latest end of `windows`, so
+    that the scan of the history can skip the rest."""
+    start, end = windows.agg(F.min("date_start"), F.max("date_end")).first()
+    return daily_report_counts(master_rows(spark, tables_dir, start, end))
+
+
+def _client_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client codes of all reported tasks; reads no events."""
+    h = S.read_history(spark, tables_dir)
+    return OH.task_dimension(h.tasks, h.parameters).select("client_id")
+
+
+def _subscription_day_counts(
+    daily: DataFrame, windows: DataFrame, clients: DataFrame, subscriptions: DataFrame, by: list[str]
+) -> DataFrame:
     """Per-day counts of each subscription's clients inside its window.
 
     `windows` holds one row per reporting window (subscription_id, `by`
-    columns, date_start, date_end); it is as small as the subscriptions
-    times the periods asked for, and is broadcast after a size check.
+    columns, date_start, date_end), `clients` the client codes to match.
     """
-    matches = SUB.client_matches(daily.select("client_id"), subscriptions)
-    if not SUB.row_count_at_most(windows, SUB.BROADCAST_LIMIT):
-        raise ValueError("too many reporting windows to broadcast")
+    matches = SUB.client_matches(clients, subscriptions)
     inside = H.day_window_contains(F.col("day"), F.col("is_midnight"), F.col("date_start"), F.col("date_end"))
     return (
         daily.join(matches, "client_id", "inner")
-        .join(F.broadcast(windows), "subscription_id", "inner")
+        .join(windows, "subscription_id", "inner")
         .where(inside)
         .groupBy(*by, *REPORT_GRAIN)
         .agg(F.sum("runs").alias("runs"), F.sum("failures").alias("failures"), F.sum("events").alias("events"))
@@ -179,9 +192,9 @@ def _subscription_day_counts(daily: DataFrame, windows: DataFrame, subscriptions
 def batch_report_rows(spark: SparkSession, tables_dir: str, min_runs: int = 10, k: int = 30) -> DataFrame:
     """Unstored batch report: top-k per subscription over its window."""
     subs = S.read_subscriptions(spark, tables_dir)
-    daily = daily_report_counts(master_rows(spark, tables_dir))
+    windows = SUB.subscription_windows(subs)
     by = ["subscription_id", "date_start", "date_end"]
-    counts = _subscription_day_counts(daily, SUB.subscription_windows(subs), subs, by)
+    counts = _subscription_day_counts(_daily_counts_of(spark, tables_dir, windows), windows, _client_codes(spark, tables_dir), subs, by)
     return L.ranked_levels(counts, L.REPORT_LEVELS, by=by, k=k, min_runs=min_runs)
 
 
@@ -274,7 +287,7 @@ def report_table(spark: SparkSession, tables_dir: str, min_runs: int = 10, k: in
         ),
     )
     mailed = subs.where(F.col("recipients").isNotNull() & (F.size("recipients") > 0))
-    table = rows.join(F.broadcast(mailed.select("subscription_id", "client_patterns", "recipients")), "subscription_id").select(
+    table = rows.join(mailed.select("subscription_id", "client_patterns", "recipients"), "subscription_id").select(
         *rows.columns,
         title.alias("title"),
         "recipients",
@@ -326,9 +339,8 @@ def report_backfill(
     months = spark.createDataFrame([(m,) for m in month_list], "as_of DATE")
     per_month = subs.select("subscription_id", F.explode(F.array(*[F.lit(m) for m in month_list])).alias("as_of"))
     windows = SUB.subscription_windows(per_month)
-    daily = daily_report_counts(master_rows(spark, tables_dir))
     by = ["as_of", "subscription_id", "date_start", "date_end"]
-    counts = _subscription_day_counts(daily, windows, subs, by)
+    counts = _subscription_day_counts(_daily_counts_of(spark, tables_dir, windows), windows, _client_codes(spark, tables_dir), subs, by)
     rows = L.ranked_levels(counts, L.REPORT_LEVELS, by=by, k=k, min_runs=min_runs)
     root = out or source_folder(spark, "report_backfill", tables_dir)
     store.write_replacing(rows, root, keys=["as_of"], covered=months, partition_by=["as_of"])
@@ -339,8 +351,9 @@ def subscription_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events, runs and failures per subscription inside its window; zeros for
     subscriptions matching nothing."""
     subs = S.read_subscriptions(spark, tables_dir)
-    daily = daily_report_counts(master_rows(spark, tables_dir))
-    counts = _subscription_day_counts(daily, SUB.subscription_windows(subs), subs, ["subscription_id"])
+    windows = SUB.subscription_windows(subs)
+    daily = _daily_counts_of(spark, tables_dir, windows)
+    counts = _subscription_day_counts(daily, windows, _client_codes(spark, tables_dir), subs, ["subscription_id"])
     totals = counts.groupBy("subscription_id").agg(
         F.sum("events").alias("events"), F.sum("runs").alias("runs"), F.sum("failures").alias("failures")
     )

@@ -16,6 +16,7 @@ from pipewatch.operators import history as OH
 from pipewatch.operators import quantiles as QT
 from pipewatch.operators import runs as RU
 from pipewatch.operators import sequence as Q
+from pipewatch.session import storage_root
 from pipewatch.sources import tables as S
 
 
@@ -238,7 +239,7 @@ def mean_time_to_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("failures").cast("bigint").alias("failures"),
         rec.alias("recovered"),
         (F.col("failures") - rec).cast("bigint").alias("unrecovered"),
-        F.when(rec > 0, (F.col("wait_us") / rec / F.lit(3_600_000_000)).cast("double")).alias("mean_hours_to_recovery"),
+        F.when(rec > 0, F.col("wait_us").cast("double") / rec / F.lit(3_600_000_000.0)).alias("mean_hours_to_recovery"),
     )
 
 
@@ -422,7 +423,42 @@ SELECT host, min(ts) AS session_start, max(ts) AS session_end, CAST(count(*) AS
 FROM s GROUP BY host, sid
 """
 
+def queue_waits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long tasks wait between being queued and first running, per host and
+    hour of day. Waits are exact nearest-rank quantiles."""
+    storage_root(spark)
+    ev = _events(spark, tables_dir).select("task_id", "event_name", "ts")
+    queued = ev.where(F.col("event_name") == "PENDING").groupBy("task_id").agg(F.min("ts").alias("queued"))
+    tasks = S.read_table(spark, tables_dir, "tasks").where(F.col("host").isNotNull()).select(F.col("id").alias("task_id"), "host")
+    # Saved, so that the join with a task that runs all day can be split.
+    known = queued.join(tasks, "task_id").checkpoint()
+    runs = ev.where(F.col("event_name") == "RUNNING").join(known, "task_id").where(F.col("ts") >= F.col("queued"))
+    started = runs.groupBy("task_id").agg(F.min("ts").alias("started"))
+    waits = known.join(started, "task_id", "left").select(
+        "host", F.hour("queued").alias("hour"), RU.seconds_between("queued", "started").alias("wait")
+    ).checkpoint()
+    keys = ["host", "hour"]
+    out = waits.groupBy(*keys).agg(F.count(F.lit(1)).alias("tasks"), F.count_if(F.col("wait").isNull()).alias("never_started"))
+    for q, name in ((0.5, "wait_p50_seconds"), (0.95, "wait_p95_seconds")):
+        out = out.join(QT.nearest_rank(waits, keys, "wait", q, out=name).drop("n"), keys, "left")
+    return out
+
+
+QUEUE_WAITS_SQL = """
+WITH ev AS (SELECT DISTINCT id, task_id, event_name, ts FROM task_events),
+q AS (SELECT e.task_id, t.host, min(e.ts) AS queued FROM ev e JOIN tasks t ON t.id = e.task_id
+      WHERE e.event_name = 'PENDING' AND t.host IS NOT NULL GROUP BY ALL),
+s AS (SELECT q.task_id, min(e.ts) AS started FROM q JOIN ev e ON e.task_id = q.task_id
+      WHERE e.event_name = 'RUNNING' AND e.ts >= q.queued GROUP BY q.task_id),
+w AS (SELECT q.host, CAST(hour(q.queued) AS INTEGER) AS hour, (epoch_us(s.started) - epoch_us(q.queued)) / 1000000.0 AS wait
+      FROM q LEFT JOIN s USING (task_id))
+SELECT host, hour, CAST(count(*) AS BIGINT) AS tasks, CAST(count(*) - count(wait) AS BIGINT) AS never_started,
+       quantile_disc(wait, 0.5) AS wait_p50_seconds, quantile_disc(wait, 0.95) AS wait_p95_seconds
+FROM w GROUP BY host, hour
+"""
+
 ORACLE_CASES = {
+    "queue_waits": (queue_waits, QUEUE_WAITS_SQL),
     "run_durations": (run_durations, RUN_DURATIONS_SQL),
     "long_running_outliers": (long_running_outliers, LONG_RUNNING_OUTLIERS_SQL),
     "stuck_runs": (stuck_runs, STUCK_RUNS_SQL),

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from pipewatch import schemas
 from pipewatch.session import new_run_id
+from pipewatch.sources.store import stored_in_range
 
 ATTEMPT = "_attempt"
 COMMIT_SCHEMA = T.StructType([T.StructField(ATTEMPT, T.StringType()), T.StructField("label", T.StringType())])
@@ -73,7 +74,7 @@ class HistoryStore:
         attempt = new_run_id()
         stamp = F.lit(attempt).alias(ATTEMPT)
         new_events = events.where(F.col("id").isNotNull()).dropDuplicates(["id"]).join(
-            self.events().select("id"), "id", "left_anti"
+            stored_in_range(self.events(), events).select("id"), "id", "left_anti"
         )
         # A batch holding two values for one key keeps one of them, the same one on every rerun.
         batch_tasks = tasks.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(F.struct("task_id", "name", "host")).alias("t")).select(

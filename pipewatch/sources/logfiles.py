@@ -23,8 +23,10 @@ import pandas as pd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pipewatch.operators import sequence as Q
+from pipewatch.sources.store import read_latest, write_replacing
 
 
 @dataclass(frozen=True)
@@ -102,6 +104,16 @@ def _raw_lines(spark: SparkSession, root: LogRoot, glob: str | None) -> DataFram
     return raw.unionByName(extra)
 
 
+LINES = "path STRING, line_no LONG, line STRING"
+
+
+def load_log_tree(spark: SparkSession, roots: Sequence[LogRoot], out: str, glob: str | None = None) -> DataFrame:
+    """Stores all lines under `roots` as the lines table at `out` and returns
+    the stored rows. A rerun replaces the table."""
+    write_replacing(read_log_tree(spark, roots, glob), out)
+    return read_latest(spark, out, T.StructType.fromDDL(LINES))
+
+
 def read_log_tree(spark: SparkSession, roots: Sequence[LogRoot], glob: str | None = None) -> DataFrame:
     """All lines of all files under `roots`, numbered per file.
 

@@ -44,6 +44,13 @@ def write_replacing(
     return run
 
 
+def stored_in_range(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
+    """The stored rows between a batch's lowest and highest key. Only they can
+    repeat one of its rows, and the scan can skip the others by their statistics."""
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high))
+
+
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
     """The current content of a table written by `write_replacing`."""
     keys = list(keys)
@@ -52,10 +59,9 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequ
     commit_schema = T.StructType([*[schema[k] for k in keys], run])
     data = spark.read.schema(data_schema).option("basePath", f"{root}/data").parquet(f"{root}/data")
     commits = spark.read.schema(commit_schema).parquet(f"{root}/commits")
+    latest = commits.groupBy(*keys).agg(F.max(RUN).alias(RUN))
+    # Every run has a folder; naming the current ones lets the scan skip the rest.
+    data = data.where(F.col(RUN).isin([r[RUN] for r in latest.select(RUN).distinct().collect()]))
     if keys:
-        latest = commits.groupBy(*keys).agg(F.max(RUN).alias(RUN))
         data = data.join(latest, [*keys, RUN], "left_semi")
-    else:
-        latest = commits.agg(F.max(RUN).alias(RUN))
-        data = data.join(latest, RUN, "left_semi")
     return data.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

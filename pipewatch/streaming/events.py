@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pipewatch import schemas
 from pipewatch.functions import history as H
 from pipewatch.session import new_run_id
+from pipewatch.sources.store import stored_in_range
 
 ATTEMPT = "_attempt"
 COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField(ATTEMPT, T.StringType())])
@@ -75,14 +76,14 @@ class EventSink:
             return
         attempt = new_run_id()
         stamp = F.lit(attempt).alias(ATTEMPT)
-        fresh = batch.dropDuplicates(["id"]).join(self.events().select("id"), "id", "left_anti")
+        fresh = batch.dropDuplicates(["id"]).join(stored_in_range(self.events(), batch).select("id"), "id", "left_anti")
         fresh.select(*schemas.TASK_EVENTS.fieldNames(), stamp).write.mode("append").partitionBy(ATTEMPT).parquet(f"{self.root}/events")
         if self.tasks is not None:
             new = self.spark.read.parquet(f"{self.root}/events").where(F.col(ATTEMPT) == attempt)
             dim = self.tasks.select(F.col("id").alias("task_id"), "name", "host")
             deltas = (
                 new.join(dim, "task_id", "inner")
-                .groupBy(F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour_start"), "name", "host")
+                .groupBy(H.hour_start(F.col("ts")).alias("hour_start"), "name", "host")
                 .agg(H.count_status(F.col("event_name"), "RUNNING").alias("runs"), H.count_status(F.col("event_name"), "FAILED").alias("failures"))
             )
             deltas.select(*RATE_DELTAS.fieldNames(), stamp).write.mode("append").partitionBy(ATTEMPT).parquet(f"{self.root}/rate_deltas")

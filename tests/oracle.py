@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(f"{v:.9g}")
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, list):

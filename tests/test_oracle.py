@@ -30,6 +30,7 @@ CASES = {
     "top_hosts_per_client": (R.top_hosts_per_client, R.TOP_HOSTS_PER_CLIENT_SQL),
     "quarter_over_quarter_rates": (R.quarter_over_quarter_rates, R.QUARTER_OVER_QUARTER_RATES_SQL),
     "newly_failing_tasks": (R.newly_failing_tasks, R.NEWLY_FAILING_TASKS_SQL),
+    "host_failure_excess": (R.host_failure_excess, R.HOST_FAILURE_EXCESS_SQL),
     "client_activity": (R.client_activity, R.CLIENT_ACTIVITY_SQL),
     "failure_spike_days": (R.failure_spike_days, R.FAILURE_SPIKE_DAYS_SQL),
     "rolling_failure_rate": (R.rolling_failure_rate, R.ROLLING_FAILURE_RATE_SQL),
