@@ -100,6 +100,11 @@ def triage(
     the last error and cause of the Spark log it points to (null when there
     is no pointer, no such log or no error in it)."""
     firsts = first_errors(step_log_lines(script_lines, layout), rules)
-    engine = last_errors(linked_engine_lines(engine_lines, firsts), rules)
+    return with_engine_errors(firsts, linked_engine_lines(engine_lines, firsts), rules)
+
+
+def with_engine_errors(firsts: DataFrame, engine_lines: DataFrame, rules: LG.LogRules = LG.LITERAL) -> DataFrame:
+    """First errors with the last error and cause of the Spark log they point to."""
+    engine = last_errors(engine_lines, rules)
     joined = firsts.join(engine.select("spark_logfile", "spark_error_message", "spark_error_description"), "spark_logfile", "left")
     return joined.select(*[f.name for f in schemas.TRIAGE.fields])

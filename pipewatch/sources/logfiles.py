@@ -13,15 +13,15 @@ pointers) through `LogRoot`.
 
 from __future__ import annotations
 
-import fnmatch
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from urllib.parse import quote
 
 import pandas as pd
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,10 @@ from pipewatch.operators import sequence as Q
 from pipewatch.sources.store import read_latest, write_replacing
 
 
+#: Says by a file's known path whether to read it.
+Keep = Callable[[Column], Column]
+
+
 @dataclass(frozen=True)
 class LogRoot:
     """A folder of log files and the name prefix its files are known by.
@@ -84,54 +88,51 @@ def _read_whole_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             yield pd.DataFrame({"uri": uri, "split": 0, "pos": range(len(lines)), "line": lines})
 
 
-def _raw_lines(spark: SparkSession, root: LogRoot, glob: str | None) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    raw = reader.text(root.folder).select(
+def _known_path(root: LogRoot, uri: Column) -> Column:
+    """The name that a file is known by, from its URI."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    folder = _folder_path(root.folder)
+    rest = decoded.substr(F.locate(folder, decoded) + F.lit(len(folder)), F.lit(1 << 30))
+    if root.separator != "/":
+        rest = F.replace(rest, F.lit("/"), F.lit(root.separator))
+    return F.concat(F.lit(root.prefix), rest)
+
+
+def _raw_lines(spark: SparkSession, root: LogRoot, keep: Keep) -> DataFrame:
+    # The filter looks at nothing but file names, so Spark leaves the other files unopened.
+    files = spark.read.option("recursiveFileLookup", "true").text(root.folder).where(keep(_known_path(root, F.col("_metadata.file_path"))))
+    raw = files.select(
         F.col("_metadata.file_path").alias("uri"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("pos"),
         F.make_valid_utf8("value").alias("line"),
     )
     hidden = hidden_files(spark, root.folder)
-    if glob:
-        hidden = [h for h in hidden if fnmatch.fnmatchcase(h.rsplit("/", 1)[-1], glob)]
-    if not hidden:
-        return raw
-    listed = spark.createDataFrame([(h,) for h in hidden], "uri STRING").repartition(min(len(hidden), 64))
-    extra = listed.mapInPandas(_read_whole_files, "uri STRING, split LONG, pos LONG, line STRING")
-    return raw.unionByName(extra)
+    if hidden:
+        listed = spark.createDataFrame([(h, "file:" + quote(h)) for h in hidden], "uri STRING, full STRING")
+        listed = listed.where(keep(_known_path(root, F.col("full")))).select("uri").repartition(min(len(hidden), 64))
+        raw = raw.unionByName(listed.mapInPandas(_read_whole_files, "uri STRING, split LONG, pos LONG, line STRING"))
+    return raw.select(_known_path(root, F.col("uri")).alias("path"), "split", "pos", "line")
 
 
 LINES = "path STRING, line_no LONG, line STRING"
 
 
-def load_log_tree(spark: SparkSession, roots: Sequence[LogRoot], out: str, glob: str | None = None) -> DataFrame:
+def load_log_tree(spark: SparkSession, roots: Sequence[LogRoot], out: str) -> DataFrame:
     """Stores all lines under `roots` as the lines table at `out` and returns
     the stored rows. A rerun replaces the table."""
-    write_replacing(read_log_tree(spark, roots, glob), out)
+    write_replacing(read_log_tree(spark, roots), out)
     return read_latest(spark, out, T.StructType.fromDDL(LINES))
 
 
-def read_log_tree(spark: SparkSession, roots: Sequence[LogRoot], glob: str | None = None) -> DataFrame:
-    """All lines of all files under `roots`, numbered per file.
+def read_log_tree(spark: SparkSession, roots: Sequence[LogRoot], keep: Keep = lambda path: F.lit(True)) -> DataFrame:
+    """All lines of the files under `roots` whose path `keep` accepts, numbered
+    per file.
 
     Files Spark's sources skip (names starting with '_' or '.') are read by
     a pandas task per batch of such files, which must be on a file system
     mounted at the same path on every executor.
     """
-    parts = []
-    for root in roots:
-        raw = _raw_lines(spark, root, glob)
-        decoded = F.url_decode(F.replace(F.col("uri"), F.lit("+"), F.lit("%2B")))
-        folder = _folder_path(root.folder)
-        rest = decoded.substr(F.locate(folder, decoded) + F.lit(len(folder)), F.lit(1 << 30))
-        if root.separator != "/":
-            rest = F.replace(rest, F.lit("/"), F.lit(root.separator))
-        parts.append(raw.select(F.concat(F.lit(root.prefix), rest).alias("path"), "split", "pos", "line"))
-    lines = parts[0]
-    for p in parts[1:]:
-        lines = lines.unionByName(p)
+    lines = reduce(DataFrame.unionByName, [_raw_lines(spark, root, keep) for root in roots])
     numbered = Q.running(lines.withColumn("one", F.lit(1)), ["path"], ["split", "pos"], F.col("split"), {"line_no": ("sum", "one")})
     return numbered.select("path", "line_no", "line")
