@@ -51,10 +51,11 @@ class Plan:
 
 
 def with_plan(rows: DataFrame, source: str, plans: dict[str | None, Plan]) -> DataFrame:
-    """`rows` with the plan of their source as a struct."""
+    """`rows` with the plan of their source as a struct. The plans, made on the
+    driver, are one row per source, so they are broadcast and no text moves."""
     schema = "plan_source string, plan struct<size: long, target: double, passes: int, budget: double, bound: long, extra: array<string>>"
     table = rows.sparkSession.createDataFrame([(name, astuple(plan)) for name, plan in plans.items()], schema)
-    return rows.join(table, rows[source].eqNullSafe(table["plan_source"])).drop("plan_source")
+    return rows.join(F.broadcast(table), rows[source].eqNullSafe(table["plan_source"])).drop("plan_source")
 
 
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights: Sequence[float] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
