@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pipewatch.llm.vocabulary import WORDS, Vocabulary, pieces, read_vocabulary, special_pattern
 
-CACHED_PIECES = 500_000
-BATCH_CHARS = 2_000_000
+CACHED_PIECES = 250_000
+BATCH_CHARS = 1_000_000
 NO_MERGE = np.iinfo(np.int64).max
 
 
