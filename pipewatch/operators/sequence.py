@@ -7,7 +7,8 @@ that is monotone in the order (an hour of the timestamp, a range of ids). The
 running aggregate is computed inside each (key, bucket) window, each bucket's
 total is carried forward over the small per-key table of buckets, and the
 two are combined with one join on (key, bucket). The result equals the plain
-window exactly.
+window exactly. Where even the buckets of a key are too many for one task, they
+are carried through wider buckets in the same way.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "_bucket"
+WIDER = 4096
 
 
 def running(
@@ -27,13 +29,15 @@ def running(
     bucket: Column,
     aggs: dict[str, tuple[str, str]],
     inclusive: bool = True,
+    levels: int = 1,
 ) -> DataFrame:
     """Adds running aggregates per `keys` in `order` order.
 
     `aggs` maps an output column to (op, input column) with op one of `sum`,
     `max` or `last` (the latest non-null value). `inclusive` includes the
     current row. `bucket` must not decrease along `order` within a key, and
-    `order` must be a total order of each key's rows.
+    `order` must be a total order of each key's rows. With `levels` above 1,
+    every further level joins WIDER buckets into one.
     """
     keys = list(keys)
     order_cols = [F.col(c) for c in order]
@@ -60,17 +64,13 @@ def running(
     data = data.select("*", *[v.alias(f"_in_{k}") for k, v in local.items()])
 
     per_bucket = data.groupBy(*part).agg(*totals)
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    carried = []
-    for out, (op, _) in aggs.items():
-        c = F.col(out)
-        if op == "sum":
-            carried.append(F.sum(c).over(before).alias(f"_pre_{out}"))
-        elif op == "max":
-            carried.append(F.max(c).over(before).alias(f"_pre_{out}"))
-        else:
-            carried.append(F.last(c, ignorenulls=True).over(before).alias(f"_pre_{out}"))
-    offsets = per_bucket.select(*part, *carried)
+    if levels > 1:
+        wider = {f"_pre_{out}": (op, out) for out, (op, _) in aggs.items()}
+        position = per_bucket.withColumnRenamed(_B, "_position")
+        offsets = running(position, keys, ["_position"], range_bucket("_position", WIDER), wider, inclusive=False, levels=levels - 1)
+        offsets = offsets.withColumnRenamed("_position", _B).drop(*aggs)
+    else:
+        offsets = carried_forward(per_bucket, keys, aggs)
 
     joined = data.join(offsets, part, "left")
     outs = []
@@ -85,6 +85,21 @@ def running(
     return joined.select(*df.columns, *outs)
 
 
+def carried_forward(per_bucket: DataFrame, keys: list[str], aggs: dict[str, tuple[str, str]]) -> DataFrame:
+    """What all earlier buckets of a key add up to, for each of its buckets."""
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = []
+    for out, (op, _) in aggs.items():
+        c = F.col(out)
+        if op == "sum":
+            carried.append(F.sum(c).over(before).alias(f"_pre_{out}"))
+        elif op == "max":
+            carried.append(F.max(c).over(before).alias(f"_pre_{out}"))
+        else:
+            carried.append(F.last(c, ignorenulls=True).over(before).alias(f"_pre_{out}"))
+    return per_bucket.select(*keys, _B, *carried)
+
+
 def hour_bucket(ts: str = "ts") -> Column:
     """Hours since the epoch: a bucket monotone in a timestamp."""
     return (F.unix_date(F.col(ts).cast("date")) * 24 + F.hour(ts)).cast("long")

@@ -9,7 +9,7 @@ cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pipewatch.operators import history as OH
@@ -77,7 +77,9 @@ def run_duration_quantiles(spark: SparkSession, tables_dir: str, accuracy: int =
 def long_running_outliers(spark: SparkSession, tables_dir: str, q: float = 0.99, min_runs: int = 100) -> DataFrame:
     """Runs slower than the exact nearest-rank p99 of their family
     (families with at least `min_runs` ended runs)."""
-    runs = _known_ended_runs(spark, tables_dir)
+    storage_root(spark)
+    # Saved, since the quantile looks at the runs several times.
+    runs = _known_ended_runs(spark, tables_dir).select("run_event_id", "task_id", "name", "duration_seconds").checkpoint()
     p99 = QT.nearest_rank(runs, ["name"], "duration_seconds", q, min_count=min_runs, out="p99_seconds")
     return (
         runs.join(p99.select("name", "p99_seconds"), "name")
@@ -163,26 +165,28 @@ SELECT name, CAST(len AS BIGINT) AS longest_streak, ss AS streak_start, se AS st
 def peak_concurrency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak number of runs of a host occupying one instant, per host and day.
 
-    Runs occupy [start, end). A sweep over +1 (start) and -1 (end) marks, -1
-    first at equal times, gives the level after every start; runs that are
-    already open at a day's midnight are counted directly for that day.
+    A run occupies all instants from its start to the last microsecond before
+    its end. A sweep over +1 (start) and -1 (last instant) marks gives the level
+    after every start. What is left open at the end of a day is carried into the
+    next one, and holds for all days without marks.
     """
     runs = _known_ended_runs(spark, tables_dir).where(F.col("host").isNotNull() & (F.col("end_ts") > F.col("start_ts")))
-    marks = runs.select("host", "run_event_id", F.col("start_ts").alias("t"), F.lit(1).alias("delta")).unionByName(
-        runs.select("host", "run_event_id", F.col("end_ts").alias("t"), F.lit(-1).alias("delta"))
-    )
-    level = Q.running(marks, ["host"], ["t", "delta", "run_event_id"], Q.hour_bucket("t"), {"level": ("sum", "delta")})
-    at_starts = level.where(F.col("delta") == 1).groupBy("host", F.col("t").cast("date").alias("day")).agg(
-        F.max("level").alias("peak")
+    last = F.col("end_ts") - F.expr("INTERVAL '0.000001' SECOND")
+    mark = lambda t, delta: F.struct(t.alias("t"), F.lit(delta).alias("delta"))
+    marks = runs.select("host", "run_event_id", F.inline(F.array(mark(F.col("start_ts"), 1), mark(last, -1))))
+    marks = marks.withColumn("is_end", F.col("delta") < 0)
+    level = Q.running(marks, ["host"], ["t", "is_end", "run_event_id"], Q.hour_bucket("t"), {"level": ("sum", "delta")})
+    days = level.groupBy("host", F.col("t").cast("date").alias("day")).agg(
+        F.max(F.when(~F.col("is_end"), F.col("level"))).alias("top"), F.sum("delta").alias("net")
     )
-    start_day, end_day = F.col("start_ts").cast("date"), F.col("end_ts").cast("date")
-    first = F.when(F.col("start_ts") == start_day.cast("timestamp_ntz"), start_day).otherwise(F.date_add(start_day, 1))
-    last = F.when(F.col("end_ts") == end_day.cast("timestamp_ntz"), F.date_sub(end_day, 1)).otherwise(end_day)
-    spans = runs.select("host", first.alias("f"), last.alias("l")).where(F.col("f") <= F.col("l"))
-    at_midnight = (
-        spans.select("host", F.explode(F.sequence("f", "l")).alias("day")).groupBy("host", "day").agg(F.count(F.lit(1)).alias("peak"))
+    by_day = Window.partitionBy("host").orderBy("day")
+    left_open = F.sum("net").over(by_day)
+    days = days.select("host", "day", "top", left_open.alias("after"), (left_open - F.col("net")).alias("before"), F.lead("day").over(by_day).alias("next"))
+    busy = days.select("host", "day", F.greatest("top", "before").alias("peak"))
+    between = days.where((F.col("after") > 0) & (F.datediff("next", "day") > 1)).select(
+        "host", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))).alias("day"), F.col("after").alias("peak")
     )
-    return at_starts.unionByName(at_midnight).groupBy("host", "day").agg(F.max("peak").alias("peak"))
+    return busy.unionByName(between)
 
 
 PEAK_CONCURRENCY_SQL = f"""
@@ -383,7 +387,7 @@ def late_events(spark: SparkSession, tables_dir: str, hours: float = 1.0) -> Dat
     """Events whose ts lies more than `hours` before the latest ts of any
     event with a smaller id (ids are in arrival order)."""
     ev = _events(spark, tables_dir)
-    prior = Q.running(ev, [], ["id"], Q.range_bucket("id"), {"max_prior_ts": ("max", "ts")}, inclusive=False)
+    prior = Q.running(ev, [], ["id"], Q.range_bucket("id"), {"max_prior_ts": ("max", "ts")}, inclusive=False, levels=2)
     late_by = RU.hours_between("ts", "max_prior_ts")
     return prior.where(late_by > F.lit(hours)).select(
         "id", "task_id", "event_name", "ts", "max_prior_ts", late_by.alias("lateness_hours")
