@@ -174,6 +174,12 @@ def client_code(path: Column, layout: LogLayout = LogLayout(), length: int = 7)
     return F.substring(workspace(path, layout), 1, length)
 
 
+def step_log_stamp(line: Column) -> Column:
+    """The time that a step log's line starts with, as written, else null."""
+    stamped = line.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2},[0-9]{3}")
+    return F.when(stamped, F.translate(F.substring(line, 1, 23), ",", ".").try_cast("timestamp_ntz"))
+
+
 def message_template(line: Column) -> Column:
     """Digits runs masked as '#', white space runs collapsed, ends trimmed."""
     masked = F.regexp_replace(line, "[0-9]+", "#")

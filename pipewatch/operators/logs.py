@@ -42,13 +42,18 @@ def first_errors(step_lines: DataFrame, rules: LG.LogRules = LG.LITERAL) -> Data
     Output: script_file_path, script_error_line_no, script_error_message,
     spark_logfile.
     """
+    errors = clean_lines(step_lines.where(LG.is_error(F.col("line"), rules)))
+    return with_pointer(errors, redirect_lines(step_lines, rules))
+
+
+def with_pointer(error_lines: DataFrame, redirects: DataFrame) -> DataFrame:
+    """`first_errors` from the error lines and the redirects of step logs."""
     errors = (
-        clean_lines(step_lines.where(LG.is_error(F.col("line"), rules)))
-        .groupBy("path")
+        error_lines.groupBy("path")
         .agg(F.min(F.struct("line_no", "line")).alias("e"))
         .select("path", F.col("e.line_no").alias("err_no"), F.col("e.line").alias("message"))
     )
-    markers = redirect_lines(step_lines, rules).toDF("path", "m_no", "ptr")
+    markers = redirects.select("path", "line_no", "pointer").toDF("path", "m_no", "ptr")
     in_force = (
         markers.join(errors.select("path", "err_no"), "path")
         .where(F.col("m_no") <= F.col("err_no"))

@@ -456,6 +456,16 @@ FROM d WHERE day IS NOT NULL GROUP BY ALL
 TRACEBACK_HEADER = "Traceback (most recent call last):"
 
 
+def _after_flat_line(lines: DataFrame) -> DataFrame:
+    """Clean lines with `flat` (set if the line does not begin with a space) and
+    `prev_flat`, the latest such line before them: its number, and whether it is
+    the head of a traceback."""
+    line = F.col("line")
+    flat = F.struct(F.col("line_no").alias("no"), (line == TRACEBACK_HEADER).alias("head"))
+    tagged = lines.withColumn("flat", F.when(~line.startswith(" "), flat))
+    return Q.running(tagged, ["path"], ["line_no"], Q.range_bucket("line_no", 4096), {"prev_flat": ("last", "flat")}, inclusive=False)
+
+
 def python_tracebacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each Python traceback of the step logs as one record.
 
@@ -464,12 +474,7 @@ def python_tracebacks(spark: SparkSession, tables_dir: str) -> DataFrame:
     running aggregate per file, so a very long log stays parallel.
     """
     lines = OL.clean_lines(S.read_script_lines(spark, tables_dir))
-    line = F.col("line")
-    is_head = line == TRACEBACK_HEADER
-    flat = ~line.startswith(" ")
-    tagged = lines.withColumn("flat", F.when(flat, F.struct(F.col("line_no").alias("no"), is_head.alias("head"))))
-    prev = Q.running(tagged, ["path"], ["line_no"], Q.range_bucket("line_no", 4096), {"prev_flat": ("last", "flat")}, inclusive=False)
-    body = prev.where(F.coalesce(F.col("prev_flat.head"), F.lit(False))).select(
+    body = _after_flat_line(lines).where(F.coalesce(F.col("prev_flat.head"), F.lit(False))).select(
         "path", F.col("prev_flat.no").alias("start_line_no"), "line_no", "line", F.col("flat").isNotNull().alias("ends")
     )
     per = body.groupBy("path", "start_line_no").agg(
@@ -477,7 +482,7 @@ def python_tracebacks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("line").startswith("  File "), 1)).cast("int").alias("frames"),
         F.max(F.when(F.col("ends"), F.col("line"))).alias("exception_line"),
     )
-    heads = lines.where(is_head).select("path", F.col("line_no").alias("start_line_no"))
+    heads = lines.where(F.col("line") == TRACEBACK_HEADER).select("path", F.col("line_no").alias("start_line_no"))
     out = heads.join(per, ["path", "start_line_no"], "left")
     return out.select(
         "path",
@@ -505,6 +510,51 @@ FROM x h LEFT JOIN p ON p.path = h.path AND p.start_line_no = h.line_no WHERE h.
 """
 
 
+def failure_precursor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message templates that occur before the first error of failing step logs,
+    with how much more often they do than in clean logs.
+
+    Lines of tracebacks do not count. A template comes before a log's first
+    error if its first line does, so each log and template is reduced to one row
+    before it meets the log's first error.
+    """
+    storage_root(spark)
+    step = OL.step_log_lines(S.read_script_lines(spark, tables_dir), LAYOUT)
+    logs = step.groupBy("path").agg(F.min(F.when(LG.is_error(F.col("line")), F.col("line_no"))).alias("error_no")).checkpoint()
+    failing, clean = logs.agg(F.count("error_no"), F.count_if(F.col("error_no").isNull())).first()
+    traced = (F.col("line") == TRACEBACK_HEADER) | F.coalesce(F.col("prev_flat.head"), F.lit(False))
+    first = (
+        _after_flat_line(OL.clean_lines(step)).where(~traced)
+        .groupBy("path", LG.message_template(F.col("line")).alias("template"))
+        .agg(F.min("line_no").alias("line_no"))
+    )
+    counts = first.join(logs, "path").where(F.col("error_no").isNull() | (F.col("line_no") < F.col("error_no"))).groupBy("template").agg(
+        F.count("error_no").alias("failing_logs"), F.count_if(F.col("error_no").isNull()).alias("clean_logs")
+    )
+    shares = counts.withColumns({
+        "failing_share": F.try_divide("failing_logs", F.lit(failing)),
+        "clean_share": F.try_divide("clean_logs", F.lit(clean)),
+    })
+    return shares.withColumn("lift", F.try_divide("failing_share", "clean_share"))
+
+
+FAILURE_PRECURSOR_LINES_SQL = f"""
+WITH {TRIAGE_CTE},
+x AS (SELECT *, NOT starts_with(line, ' ') AS flat, line = {_q(TRACEBACK_HEADER)} AS head FROM step),
+y AS (SELECT *, max(CASE WHEN flat THEN line_no END) OVER w AS prev_no FROM x
+      WINDOW w AS (PARTITION BY path ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+c AS (SELECT DISTINCT y.path, fe.err_no IS NOT NULL AS failing, {_SQL_TEMPLATE.replace('line', 'y.line')} AS template
+      FROM y LEFT JOIN x h ON h.path = y.path AND h.line_no = y.prev_no AND h.head LEFT JOIN fe ON fe.path = y.path
+      WHERE NOT y.head AND h.path IS NULL AND (fe.err_no IS NULL OR y.line_no < fe.err_no)),
+n AS (SELECT count(fe.path) AS failing, count(*) - count(fe.path) AS clean
+      FROM (SELECT DISTINCT path FROM step) s LEFT JOIN fe USING (path)),
+t AS (SELECT template, count(*) FILTER (WHERE failing) AS f, count(*) FILTER (WHERE NOT failing) AS c FROM c GROUP BY template)
+SELECT template, CAST(f AS BIGINT) AS failing_logs, CAST(c AS BIGINT) AS clean_logs, f / nullif(n.failing, 0) AS failing_share,
+       c / nullif(n.clean, 0) AS clean_share, (f / nullif(n.failing, 0)) / nullif(c / nullif(n.clean, 0), 0) AS lift
+FROM t CROSS JOIN n
+"""
+
+
 def stratified_error_sample(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Up to k Spark logs per cause label, chosen by a seeded hash.
 
@@ -538,6 +588,7 @@ ORACLE_CASES = {
     "error_line_counts": (error_line_counts, ERROR_LINE_COUNTS_SQL),
     "engine_error_timeline": (engine_error_timeline, ENGINE_ERROR_TIMELINE_SQL),
     "python_tracebacks": (python_tracebacks, PYTHON_TRACEBACKS_SQL),
+    "failure_precursor_lines": (failure_precursor_lines, FAILURE_PRECURSOR_LINES_SQL),
 }
 
 

@@ -7,11 +7,16 @@ from pyspark.sql import functions as F
 
 from pipewatch.functions import history as H
 from pipewatch.functions import logs as LG
+from pipewatch.operators import history as OH
 from pipewatch.operators import logs as OL
+from pipewatch.operators import runs as RU
+from pipewatch.operators import sequence as Q
 from pipewatch.operators.components import connected_components
+from pipewatch.operators.intervals import points_in_intervals
 from pipewatch.plans.common import master_rows
 from pipewatch.plans.logs import LAYOUT, TRIAGE_CTE, _q, _sql_workspace, _triage
 from pipewatch.plans.reports import MASTER_CTE
+from pipewatch.plans.runs import RUNS_CTE
 from pipewatch.session import storage_root
 from pipewatch.sources import tables as S
 
@@ -101,7 +106,48 @@ SELECT g.s AS script_file_path, g.label AS group_id, CAST(sz.group_size AS BIGIN
 FROM g JOIN sz USING (label) JOIN pt USING (label)
 """
 
+def first_error_times(step_lines: DataFrame) -> DataFrame:
+    """(script_file_path, error_ts) of each failing step log: the stamp of the
+    latest stamped line at or before its first error."""
+    line = F.col("line")
+    marks = step_lines.select("path", "line_no", LG.step_log_stamp(line).alias("stamp"), LG.is_error(line).alias("error"))
+    dated = Q.running(marks, ["path"], ["line_no"], Q.range_bucket("line_no", 4096), {"error_ts": ("last", "stamp")})
+    return dated.where("error").groupBy(F.col("path").alias("script_file_path")).agg(F.min_by("error_ts", "line_no").alias("error_ts"))
+
+
+def failed_run_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed runs with the errors that their client's step logs report while
+    they ran; runs without any such log keep one row."""
+    storage_root(spark)
+    h = S.read_history(spark, tables_dir)
+    failed = RU.pair_runs(OH.unique_events(h.events)).where(F.col("outcome") == "FAILED")
+    reported = OH.task_dimension(h.tasks, h.parameters).select("task_id", "name", "client_id")
+    runs = failed.join(reported, "task_id").select("run_event_id", "task_id", "name", "client_id", "start_ts", "end_ts").checkpoint()
+    found = ["script_file_path", "error_ts", "script_error_message", "spark_error_description"]
+    times = first_error_times(OL.step_log_lines(S.read_script_lines(spark, tables_dir), LAYOUT))
+    logs = _triage(spark, tables_dir).join(times, "script_file_path").select(LG.client_code(F.col("script_file_path"), LAYOUT).alias("client_id"), *found)
+    pairs = points_in_intervals(logs, runs.select("run_event_id", "client_id", "start_ts", "end_ts"), ["client_id"], "error_ts", "start_ts", "end_ts")
+    return runs.join(pairs.select("run_event_id", *found), "run_event_id", "left")
+
+
+FAILED_RUN_DIAGNOSIS_SQL = f"""
+WITH {RUNS_CTE}, {MASTER_CTE.replace("ev AS (SELECT DISTINCT id, task_id, event_name, ts FROM task_events),", "", 1)}, {TRIAGE_CTE},
+failed AS (SELECT r.run_event_id, r.task_id, m.name, m.client_id, r.start_ts, r.end_ts
+           FROM runs r JOIN master m ON m.event_id = r.run_event_id WHERE r.outcome = 'FAILED'),
+stamps AS (SELECT path, line_no, try_cast(replace(substr(line, 1, 23), ',', '.') AS TIMESTAMP) AS stamp FROM step
+           WHERE regexp_matches(line, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}},[0-9]{{3}}')),
+times AS (SELECT fe.path, arg_max(s.stamp, s.line_no) AS error_ts FROM fe JOIN stamps s ON s.path = fe.path AND s.line_no <= fe.err_no
+          WHERE s.stamp IS NOT NULL GROUP BY fe.path),
+logs AS (SELECT t.script_file_path, substr({_sql_workspace('t.script_file_path')}, 1, 7) AS client_id, times.error_ts,
+                t.script_error_message, t.spark_error_description
+         FROM triage t JOIN times ON times.path = t.script_file_path)
+SELECT f.*, l.script_file_path, l.error_ts, l.script_error_message, l.spark_error_description
+FROM failed f LEFT JOIN logs l ON l.client_id = f.client_id AND l.error_ts BETWEEN f.start_ts AND f.end_ts
+"""
+
+
 ORACLE_CASES = {
+    "failed_run_diagnosis": (failed_run_diagnosis, FAILED_RUN_DIAGNOSIS_SQL),
     "failure_overview_by_client": (failure_overview_by_client, FAILURE_OVERVIEW_BY_CLIENT_SQL),
     "shared_log_groups": (shared_log_groups, SHARED_LOG_GROUPS_SQL),
 }
