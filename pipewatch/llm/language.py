@@ -162,4 +162,5 @@ def identify(spark: SparkSession, text: str | Column, model: LanguageModel) -> C
             score = np.concatenate(scores) if scores else np.empty(0)
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(score)], ["lang", "score"])
 
-    return predict(text)
+    # Marked so, a filter on the result does not make Spark predict once more for it.
+    return predict.asNondeterministic()(text)
