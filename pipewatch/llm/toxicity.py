@@ -29,7 +29,7 @@ STEM_LENGTHS = range(3, 11)
 LEAST_TEXTS = 4
 LEAST_WEIGHT = 1.5
 BASE_WEIGHT = 3.0
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 INSULTS = "idiot moron imbecile stupid worthless pathetic scum loser trash disgusting clown".split()
 PERSONS = "you your you're u du dich dir dein ihr euch tu toi vous ton tú usted ustedes vosotros".split()
