@@ -13,10 +13,10 @@ pointers) through `LogRoot`.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pandas as pd
@@ -72,20 +72,18 @@ def hidden_files(spark: SparkSession, folder: str) -> list[str]:
     return found
 
 
-_LINE_END = re.compile(r"\r\n|\r|\n")
+LINES_AT_ONCE = 50_000
 
 
-def _read_whole_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Lines of each listed local file, split like Spark's text source."""
+def _read_by_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Lines of each listed local file, split like Spark's text source. Only
+    LINES_AT_ONCE lines are held at a time; each such piece is one split."""
     for batch in batches:
         for local in batch["uri"]:
-            with open(local, "rb") as fh:
-                text = fh.read().decode("utf-8", errors="replace")
-            lines = _LINE_END.split(text)
-            if lines and lines[-1] == "":
-                lines.pop()
-            uri = "file:" + quote(local)
-            yield pd.DataFrame({"uri": uri, "split": 0, "pos": range(len(lines)), "line": lines})
+            with open(local, encoding="utf-8", errors="replace", newline=None) as fh:
+                for split, lines in enumerate(batched(fh, LINES_AT_ONCE)):
+                    texts = [line.removesuffix("\n") for line in lines]
+                    yield pd.DataFrame({"uri": "file:" + quote(local), "split": split, "pos": range(len(texts)), "line": texts})
 
 
 def _known_path(root: LogRoot, uri: Column) -> Column:
@@ -111,7 +109,7 @@ def _raw_lines(spark: SparkSession, root: LogRoot, keep: Keep) -> DataFrame:
     if hidden:
         listed = spark.createDataFrame([(h, "file:" + quote(h)) for h in hidden], "uri STRING, full STRING")
         listed = listed.where(keep(_known_path(root, F.col("full")))).select("uri").repartition(min(len(hidden), 64))
-        raw = raw.unionByName(listed.mapInPandas(_read_whole_files, "uri STRING, split LONG, pos LONG, line STRING"))
+        raw = raw.unionByName(listed.mapInPandas(_read_by_pieces, "uri STRING, split LONG, pos LONG, line STRING"))
     return raw.select(_known_path(root, F.col("uri")).alias("path"), "split", "pos", "line")
 
 
@@ -130,7 +128,7 @@ def read_log_tree(spark: SparkSession, roots: Sequence[LogRoot], keep: Keep = la
     per file.
 
     Files Spark's sources skip (names starting with '_' or '.') are read by
-    a pandas task per batch of such files, which must be on a file system
+    a pandas task per batch of such files, piece by piece; they must lie on a file system
     mounted at the same path on every executor.
     """
     lines = reduce(DataFrame.unionByName, [_raw_lines(spark, root, keep) for root in roots])

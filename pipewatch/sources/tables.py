@@ -39,6 +39,13 @@ def read_history(spark: SparkSession, tables_dir: str) -> History:
     )
 
 
+def key_range(spark: SparkSession, url: str, table: str, key: str, properties: dict) -> tuple[int, int]:
+    """The lowest and highest key of a database table; (0, 0) if it is empty."""
+    ends = f"(SELECT min({key}) AS low, max({key}) AS high FROM {table}) AS ends"
+    low, high = spark.read.jdbc(url, ends, properties=properties).first()
+    return int(low or 0), int(high or 0)
+
+
 def read_history_jdbc(
     spark: SparkSession,
     url: str,
@@ -50,8 +57,9 @@ def read_history_jdbc(
     """The history tables from the scheduler's database.
 
     Each table is split into `num_partitions` range scans of its integer key
-    (`id` or `task_id`); `bounds` maps a table name to (lower, upper) key
-    bounds, which only shape the ranges and never drop rows. Timestamps load
+    (`id` or `task_id`), from the table's lowest key to its highest. `bounds`
+    maps a table name to other (lower, upper) keys, which only shape the ranges
+    and never drop rows. Timestamps load
     as TIMESTAMP_NTZ, as the database stores them without a zone. Partitioned
     scans use separate connections and share no snapshot, so read a closed
     date window or an export when the result must be repeatable.
@@ -60,7 +68,7 @@ def read_history_jdbc(
     keys = {"task_events": "id", "tasks": "id", "task_parameters": "task_id"}
     frames = {}
     for name, key in keys.items():
-        lower, upper = (bounds or {}).get(name, (0, 1 << 40))
+        lower, upper = (bounds or {}).get(name) or key_range(spark, url, f"{schema_prefix}{name}", key, opts)
         raw = spark.read.jdbc(
             url,
             f"{schema_prefix}{name}",
