@@ -23,8 +23,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_undetermined(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents without any language, and fills in missing languages.
 
-    Short texts are seldom certain, so a low score alone removes nothing."""
-    found = docs.withColumn("found", language.identify(spark, "text", queries.language_model(docs)))
+    Short texts are seldom certain, so a low score alone removes nothing. If no
+    document tells its language, all that hold a letter stay as they are."""
+    model = queries.language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("found", language.identify(spark, "text", model))
     known = found.where(F.col("found.lang") != language.UNDETERMINED)
     return known.withColumn("lang", F.coalesce("lang", "found.lang")).drop("found")
 
