@@ -2,7 +2,8 @@
 
 MinHash banding finds who may be similar, full n-gram sets decide. Texts with
 equal sets are one text with copies; a text's set travels only if it shares a
-band with another, once per block of a large group.
+band with another, once per block of a large group. Rows are told apart by
+numbers of their own, since keys may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pipewatch.llm.blocks import linked_rows
 from pipewatch.operators.components import connected_components
-from pipewatch.session import storage_root
+from pipewatch.session import job_folder, new_run_id
 
 WORDS = 5
 THRESHOLD = 0.8
@@ -103,8 +104,8 @@ def band_hashes(grams: np.ndarray, factors: np.ndarray, offsets: np.ndarray, ban
 
 
 def signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """(id, grams, set_a, set_b, bands) of (id, text): the number of n-grams, a
-    128-bit hash of their set, and the band hashes."""
+    """(row, id, grams, set_a, set_b, bands) of (row, id, text): the number of
+    n-grams, a 128-bit hash of their set, and the band hashes."""
     bands, rows = band_shape(threshold)
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,9 +118,9 @@ def signatures(docs: DataFrame, words: int, threshold: float) -> DataFrame:
                  band_hashes(g, factors, offsets, bands).astype(np.int64) if len(g) else [])
                 for g in chunked_sets(batch["text"], words)
             ]
-            yield pd.DataFrame(out, columns=["grams", "set_a", "set_b", "bands"]).assign(id=batch["id"].array)
+            yield pd.DataFrame(out, columns=["grams", "set_a", "set_b", "bands"]).assign(row=batch["row"].array, id=batch["id"].array)
 
-    return docs.mapInPandas(sign, "grams long, set_a long, set_b long, bands array<long>, id long")
+    return docs.mapInPandas(sign, "grams long, set_a long, set_b long, bands array<long>, row long, id long")
 
 
 def jaccard_links(a: pd.DataFrame, b: pd.DataFrame, threshold: float) -> np.ndarray:
@@ -142,23 +143,25 @@ def jaccard_links(a: pd.DataFrame, b: pd.DataFrame, threshold: float) -> np.ndar
     return common / (sizes[0][:, None] + sizes[1][None, :] - common) >= threshold
 
 
-def ngram_jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """(key, class_id, n_links) of every row of `docs`.
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc): every row of `docs` under a number of its own. They are
+    stored, so that a row has the same number whenever it is read."""
+    spark = docs.sparkSession
+    path = f"{job_folder(spark, 'ngram_join')}/{new_run_id()}"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(path)
+    return spark.read.parquet(path)
 
-    Two texts are linked if the Jaccard similarity of their word n-gram sets is
-    at least `threshold`. `n_links` counts the other rows that a row is linked
-    to; `class_id` is the smallest key reachable by links, its own included.
-    Null texts, and texts without a word, link with nothing. Rows that repeat a
-    key count as copies. A row with a null key keeps a null class if it has no
-    link. Other columns are not looked at.
-    """
-    storage_root(docs.sparkSession)
-    texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
+
+def near_copies(texts: DataFrame, words: int, threshold: float) -> DataFrame:
+    """(row, id, class_id, n_links, first) of (row, id, text). `first` is true
+    for one row of each class, one with the smallest id, and for rows without
+    a link."""
     signed = signatures(texts, words, threshold).checkpoint()
     same = ["set_a", "set_b"]
-    # One row for each different set: the smallest key stands for all.
-    sets = signed.where("grams > 0 and id is not null").groupBy(*same).agg(
-        F.min("id").alias("rep"), F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands")
+    # One row for each different set stands for all. Missing ids come last.
+    sets = signed.where("grams > 0").groupBy(*same).agg(
+        F.min("row").alias("rep"), F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("lead"),
+        F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands"),
     ).checkpoint()
     banded = sets.select(F.posexplode("bands").alias("band", "hash"), "rep")
     heads = banded.groupBy("band", "hash").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1").checkpoint()
@@ -172,11 +175,40 @@ def ngram_jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "set": [g.astype(np.int64) for g in chunked_sets(batch["text"], words)]})
 
-    payload = texts.join(members.select("id", "copies"), "id").mapInPandas(full_sets, "id long, copies long, set array<long>")
-    links = linked_rows(members.select("key", "id", "weight"), payload, lambda a, b: jaccard_links(a, b, threshold))
-    classes = sets.select(*same, "rep", "copies").join(links.withColumnRenamed("id", "rep"), "rep", "left").checkpoint()
+    payload = texts.select(F.col("row").alias("id"), "text").join(members.select("id", "copies"), "id").mapInPandas(full_sets, "id long, copies long, set array<long>")
+    links = linked_rows(members.select("key", "id", "weight"), payload, lambda a, b: jaccard_links(a, b, threshold)).withColumnRenamed("id", "rep").checkpoint()
+    leads = links.join(sets.select("rep", "lead"), "rep").groupBy("component").agg(F.min("lead").alias("class_lead"))
+    linked = links.join(leads, "component").select("rep", "links", "class_lead")
+    classes = sets.select(*same, "rep", "copies", "lead").join(linked, "rep", "left").select(
+        *same, F.coalesce("class_lead", "lead").alias("lead"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+    ).checkpoint()
     return signed.join(classes, same, "left").select(
-        F.col("id").alias(key),
-        F.coalesce("component", "rep", "id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+        "row",
+        "id",
+        F.coalesce("lead.id", "id").alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce(F.col("lead.row") == F.col("row"), F.lit(True)).alias("first"),
     )
+
+
+def ngram_jaccard_join(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """(key, class_id, n_links) of every row of `docs`.
+
+    Two texts are linked if the Jaccard similarity of their word n-gram sets is
+    at least `threshold`. `n_links` counts the other rows that a row is linked
+    to; `class_id` is the smallest key reachable by links, its own included.
+    Null texts, and texts without a word, link with nothing. Rows that repeat a
+    key, or have none, are rows like all others; a class is null if none of its
+    rows has a key. Other columns are not looked at.
+    """
+    texts = numbered(docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))).select("row", "doc.*")
+    return near_copies(texts, words, threshold).select(F.col("id").alias(key), "class_id", "n_links")
+
+
+def drop_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, threshold: float = THRESHOLD) -> DataFrame:
+    """`docs` with one row of each class of near copies: one with the smallest
+    key. Rows without a link all stay."""
+    rows = numbered(docs)
+    texts = rows.select("row", F.col("doc")[key].cast("long").alias("id"), F.col("doc")[text].alias("text"))
+    copies = near_copies(texts, words, threshold).where(~F.col("first")).select("row")
+    return rows.join(copies, "row", "left_anti").select("doc.*")

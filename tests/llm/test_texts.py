@@ -4,6 +4,7 @@ made-up texts, against the tokenizers library and brute force."""
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pipewatch.llm import bpe, language, toxicity
-from pipewatch.llm.ngram_join import band_shape, ngram_jaccard_join
+from pipewatch.llm.ngram_join import band_shape, drop_near_copies, ngram_jaccard_join
 from pipewatch.llm.token_counts import token_count
 
 # Invented texts: odd white space, scripts, repeats, special tokens, long words.
@@ -147,6 +148,19 @@ def test_ngram_join_against_all_pairs(spark):
     assert got == {i: (component[i], links[i]) for i in range(len(texts))}
 
 
+def test_rows_that_share_a_key_or_have_none(spark):
+    """The texts are made up: near copies of two bases, and a text of its own."""
+    words = [f"w{i}" for i in range(60)]
+    a, near_a, b = " ".join(words), " ".join([*words, "more"]), " ".join(reversed(words))
+    rows = [(5, a), (5, a), (7, near_a), (7, "a text of its own"), (None, b), (None, b), (None, None), (8, None), (8, None)]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, row string")
+    got = Counter(map(tuple, ngram_jaccard_join(docs).collect()))
+    assert got == Counter({(5, 5, 2): 2, (7, 5, 2): 1, (7, 7, 0): 1, (None, None, 1): 2, (None, None, 0): 1, (8, 8, 0): 2})
+    kept = drop_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(5, a), (7, "a text of its own"), (None, b), (None, None), (8, None), (8, None)])
+
+
 def test_band_shape_reaches_its_recall():
     bands, rows = band_shape(0.8, 0.995, 0.1)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.995 and 1 - (1 - 0.4**rows) ** bands <= 0.1
