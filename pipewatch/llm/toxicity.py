@@ -32,13 +32,15 @@ BASE_WEIGHT = 3.0
 CACHED_WORDS = 250_000
 
 INSULTS = "idiot moron imbecile stupid worthless pathetic scum loser trash disgusting clown".split()
-PERSONS = "you your you're u du dich dir dein ihr euch tu toi vous ton tú usted ustedes vosotros".split()
+PERSONS = "you your you're u".split()
+# In these words' languages, the person can stand before the act: "ich werde dich ...".
+EARLY_PERSONS = "du dich dir dein ihr euch tu te toi vous ton tú usted ustedes vosotros".split()
 NEGATIONS = "not never isn't aren't wasn't don't nicht kein keine nie pas jamais nunca jamás".split()
 REPORTS = "said says wrote claimed called quoted sagte schrieb nannte disait écrit dijo escribió llamó".split()
 INTENTS = "will gonna shall i'll we'll werde werden vais allons voy vamos".split()
 THREATS = "kill hurt beat burn shoot stab strangle töten schlagen erschießen tuer frapper brûler matar golpear quemar".split()
 
-TAGS = {w: tag for tag, words in (("y", PERSONS), ("n", NEGATIONS), ("s", REPORTS), ("w", INTENTS), ("t", THREATS)) for w in words}
+TAGS = {w: tag for tag, words in (("y", PERSONS), ("d", EARLY_PERSONS), ("n", NEGATIONS), ("s", REPORTS), ("w", INTENTS), ("t", THREATS), ("o", ["no"])) for w in words}
 OTHER, END = "-", "."
 # Insults carry their weight in the tag: A is one step of weight, P sixteen.
 LEVELS = "ABCDEFGHIJKLMNOP"
@@ -61,7 +63,7 @@ class Transducer:
         return self.arcs.get((state, tag)) or self.arcs.get((state, "*")) or state
 
 
-TARGET = Transducer("nobody", {("nobody", "y"): "someone"}, {"someone": 1.5})
+TARGET = Transducer("nobody", {("nobody", "y"): "someone", ("nobody", "d"): "someone"}, {"someone": 1.5})
 NEGATION = Transducer(
     "plain",
     {("plain", "n"): "negated 3", ("negated 3", "*"): "negated 2", ("negated 2", "*"): "negated 1", ("negated 1", "*"): "plain"},
@@ -70,7 +72,14 @@ NEGATION = Transducer(
 REPORT = Transducer("own words", {("own words", "s"): "reported"}, {"reported": 0.5})
 THREAT = Transducer(
     "idle",
-    {("idle", "w"): "intent", ("intent", "t"): "act", ("act", "y"): "threat", ("intent", "n"): "idle", ("threat", "*"): "idle"},
+    {
+        ("idle", "w"): "intent", ("intent", "t"): "act", ("act", "y"): "threat", ("act", "d"): "threat", ("intent", "n"): "idle", ("threat", "*"): "idle",
+        ("intent", "d"): "aimed", ("aimed", "t"): "threat", ("aimed", "n"): "idle",
+        # Right before the intent, as in "te voy a ...".
+        ("idle", "d"): "person", ("person", "d"): "person", ("person", "w"): "aimed", ("person", "*"): "idle",
+        # "no te voy a ..." takes it back beforehand.
+        ("idle", "o"): "denied", ("person", "o"): "denied", ("denied", "d"): "denied", ("denied", "*"): "idle",
+    },
 )
 SCOPES = (TARGET, NEGATION, REPORT)
 THREAT_WEIGHT = 6.0

@@ -121,6 +121,19 @@ def test_toxicity_learns_stems_and_weighs_clauses(spark):
     assert grammar.clause(grammar.tagged("I will hurt you")) > 0 == grammar.clause(grammar.tagged("it will hurt"))
 
 
+@pytest.mark.parametrize("threat", ["I will hurt you", "ich werde dich töten", "je vais vous tuer", "je vais te frapper", "te voy a matar", "voy a golpear a usted"])
+def test_threats_in_each_language(threat):
+    """The threats are made up for the test."""
+    grammar = toxicity.Grammar({})
+    assert grammar.score(threat) > grammar.score("")
+
+
+@pytest.mark.parametrize("harmless", ["will you beat the eggs", "ich werde dich nicht schlagen", "je vais vous voir", "te voy a llamar", "no te voy a matar"])
+def test_harmless_intents(harmless):
+    grammar = toxicity.Grammar({})
+    assert grammar.score(harmless) == grammar.score("")
+
+
 def test_ngram_join_against_all_pairs(spark):
     rng = random.Random(4)
     texts = []
