@@ -41,7 +41,7 @@ INTENTS = "will gonna shall i'll we'll werde werden vais allons voy vamos".split
 THREATS = "kill hurt beat burn shoot stab strangle töten schlagen erschießen tuer frapper brûler matar golpear quemar".split()
 
 TAGS = {w: tag for tag, words in (("y", PERSONS), ("d", EARLY_PERSONS), ("n", NEGATIONS), ("s", REPORTS), ("w", INTENTS), ("t", THREATS), ("o", ["no"])) for w in words}
-OTHER, END = "-", "."
+OTHER, END, COLON = "-", ".", ":"
 # Insults carry their weight in the tag: A is one step of weight, P sixteen.
 LEVELS = "ABCDEFGHIJKLMNOP"
 STEP = 0.5
@@ -52,14 +52,18 @@ CHARGED = re.compile(rf"[^{END}]*[{LEVELS}t][^{END}]*")
 @dataclass(frozen=True)
 class Transducer:
     """`arcs` leads from (state, tag) to the next state; without an arc for the
-    tag, the one for any tag ("*") holds, else the state stays. An insult read
-    in a state is multiplied by its gain."""
+    tag, the one for any tag ("*") holds, else the state stays. A colon leads
+    back to the start, unless the state outlasts it. An insult read in a state
+    is multiplied by its gain."""
 
     start: str
     arcs: dict[tuple[str, str], str]
     gain: dict[str, float] = field(default_factory=dict)
+    outlasts_colon: bool = False
 
     def step(self, state: str, tag: str) -> str:
+        if tag == COLON:
+            return state if self.outlasts_colon else self.start
         return self.arcs.get((state, tag)) or self.arcs.get((state, "*")) or state
 
 
@@ -69,7 +73,7 @@ NEGATION = Transducer(
     {("plain", "n"): "negated 3", ("negated 3", "*"): "negated 2", ("negated 2", "*"): "negated 1", ("negated 1", "*"): "plain"},
     {"negated 3": 0.3, "negated 2": 0.3, "negated 1": 0.3},
 )
-REPORT = Transducer("own words", {("own words", "s"): "reported"}, {"reported": 0.5})
+REPORT = Transducer("own words", {("own words", "s"): "reported"}, {"reported": 0.5}, outlasts_colon=True)
 THREAT = Transducer(
     "idle",
     {
@@ -98,7 +102,7 @@ class Grammar:
         """The lexical transducer: the weightiest stem that the word starts
         with, or the whole word, marked by a final $."""
         if word in ".!?;:":
-            return END
+            return COLON if word == ":" else END
         weight = max((self.stems.get(s, 0.0) for s in stems_of(word)), default=0.0)
         if weight:
             return LEVELS[min(len(LEVELS), max(1, round(weight / STEP))) - 1]

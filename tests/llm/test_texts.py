@@ -134,6 +134,15 @@ def test_harmless_intents(harmless):
     assert grammar.score(harmless) == grammar.score("")
 
 
+def test_reports_outlast_a_colon():
+    """The insults are made up for the test."""
+    grammar = toxicity.Grammar({})
+    weight = lambda text: grammar.features(text)[0]
+    assert weight("she wrote: you idiot") == weight("she wrote you idiot") < weight("she knew: you idiot") == weight("you idiot")
+    assert weight("she wrote: hello. you idiot") == weight("you idiot")
+    assert weight("not you: idiot") == weight("idiot")
+
+
 def test_ngram_join_against_all_pairs(spark):
     rng = random.Random(4)
     texts = []
