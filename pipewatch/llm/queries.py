@@ -8,7 +8,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipewatch.llm import bpe, embedding_dedup, language, mixing, nearest, ngram_join, sharding, token_counts, toxicity, url_filter
+from pipewatch.llm import bpe, embedding_dedup, fill_in_middle, importance, language, mixing, nearest, ngram_join, sharding, token_counts, toxicity, url_filter, warc
+from pipewatch.session import job_folder, new_run_id
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512
@@ -103,3 +104,32 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return url_filter.judge_urls(table(spark, tables_dir, "pages"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those
+    that are drawn towards their distribution."""
+    return importance.importance_resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives of all pages hold, read back from them."""
+    folder = f"{job_folder(spark, 'page_archives')}/{new_run_id()}"
+    warc.archive_pages(table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(spark, folder).select(
+        F.col("key").cast("long").alias("page_id"),
+        F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"),
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is rearranged, with digests of the result and of the
+    text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"),
+    )
