@@ -141,8 +141,8 @@ def archive_pages(pages: DataFrame, folder: str, key: str = "page_id", url: str
         F.col("key").cast("string"), "url", "payload", "digest", refers_to.cast("string").alias("refers_to")
     )
 
-    sample = rows.select("key", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload"), F.xxhash64("payload").alias("order"))
-    sample = sample.orderBy("order", "key").limit(SAMPLE_RECORDS).collect()
+    drawn = rows.select("key", "url", F.substring("payload", 1, SAMPLE_BYTES).alias("payload")).sample(min(1.0, 2 * SAMPLE_RECORDS / max(1, rows.count())), seed=1)
+    sample = drawn.limit(SAMPLE_RECORDS).collect()
     dictionary = build_dictionary([encoded(str(r["key"]), r["url"], bytes(r["payload"]), "", None, date) for r in sample])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
