@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pipewatch import schemas
 from pipewatch.functions import logs as LG
+from pipewatch.session import storage_root
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -40,10 +41,19 @@ def first_errors(step_lines: DataFrame, rules: LG.LogRules = LG.LITERAL) -> Data
     the latest marker at or before it.
 
     Output: script_file_path, script_error_line_no, script_error_message,
-    spark_logfile.
+    spark_logfile. The lines are read once: errors and markers are reduced in one
+    aggregate, whose few rows are saved for both to be taken from.
     """
-    errors = clean_lines(step_lines.where(LG.is_error(F.col("line"), rules)))
-    return with_pointer(errors, redirect_lines(step_lines, rules))
+    storage_root(step_lines.sparkSession)
+    line, marks, fails = F.col("line"), LG.is_marker(F.col("line"), rules), LG.is_error(F.col("line"), rules)
+    found = (
+        step_lines.where(marks | fails)
+        .groupBy("path", F.when(marks, F.col("line_no")).alias("marker_no"))
+        .agg(F.min(F.when(fails, F.struct("line_no", "line"))).alias("error"), F.max(F.when(marks, LG.pointer(LG.strip_cr(line), rules))).alias("pointer"))
+        .checkpoint()
+    )
+    errors = clean_lines(found.where("error is not null").select("path", "error.line_no", "error.line"))
+    return with_pointer(errors, found.where("marker_no is not null").select("path", F.col("marker_no").alias("line_no"), "pointer"))
 
 
 def with_pointer(error_lines: DataFrame, redirects: DataFrame) -> DataFrame:

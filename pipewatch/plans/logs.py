@@ -18,7 +18,7 @@ from pipewatch.operators.components import connected_components
 from pipewatch.plans.rates import SKETCH_BITS
 from pipewatch.session import storage_root
 from pipewatch.sources import tables as S
-from pipewatch.sources.logfiles import LogRoot, read_log_tree
+from pipewatch.sources.logfiles import LogRoot, list_logs, read_lines
 
 LAYOUT = LG.LogLayout()
 
@@ -99,13 +99,13 @@ def triage_log_tree(spark: SparkSession, scripts: LogRoot, engines: LogRoot) ->
     """`log_triage` straight from folders of raw log files.
 
     Opens only step logs, and of the Spark logs only those that a failing step
-    log points to. Their names reach the driver, which plans the scan; they are
-    fewer than the files it lists for that anyway.
+    log points to: the pointers meet the listed names before any file is read.
     """
-    storage_root(spark)
-    firsts = OL.first_errors(read_log_tree(spark, [scripts], lambda path: LG.is_step_log(path, LAYOUT))).checkpoint()
-    named = [r[0] for r in firsts.where("spark_logfile is not null").select("spark_logfile").distinct().collect()]
-    return OL.with_engine_errors(firsts, read_log_tree(spark, [engines], lambda path: path.isin(named)))
+    steps = list_logs(spark, [scripts]).where(LG.is_step_log(F.col("path"), LAYOUT))
+    firsts = OL.first_errors(read_lines(steps, number=False)).checkpoint()
+    named = firsts.select(F.col("spark_logfile").alias("path")).distinct()
+    linked = list_logs(spark, [engines]).join(named, "path", "left_semi").checkpoint()
+    return OL.with_engine_errors(firsts, read_lines(linked, number=False))
 
 
 LOG_TRIAGE_SQL = f"WITH {TRIAGE_CTE} SELECT * FROM triage"

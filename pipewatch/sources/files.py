@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyarrow import fs
 
 from pipewatch.session import local_path
@@ -10,6 +12,7 @@ from pipewatch.session import local_path
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasbs": "abfss"}
 
 
+@cache
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a URI as Spark writes it, and the path on it."""
     local = local_path(uri)

@@ -5,7 +5,6 @@ import os
 from datetime import datetime, timedelta
 
 import duckdb
-import pandas as pd
 import pytest
 
 from oracle import assert_same, duck
@@ -100,9 +99,27 @@ def test_hidden_files_load_like_others(spark, tmp_path):
     assert sorted(tuple(r) for r in loaded) == sorted(expected)
 
 
-def test_hidden_files_are_read_by_pieces(tmp_path, monkeypatch):
-    monkeypatch.setattr(logfiles, "LINES_AT_ONCE", 4)
-    (tmp_path / "_a.log").write_bytes(CONTENT)
-    pieces = list(logfiles._read_by_pieces(iter([pd.DataFrame({"uri": [f"{tmp_path}/_a.log"]})])))
-    assert [len(p) for p in pieces] == [4, 2]
-    assert list(pd.concat(pieces)["line"]) == LINES
+@pytest.mark.parametrize("range_bytes", [1, 3, 7, 1000])
+def test_lines_of_split_files_keep_their_order(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(logfiles, "RANGE_BYTES", range_bytes)
+    contents = {"a.log": CONTENT, "b/_c.log": b"\r\n\r\r\n\nend\r", "b/d.log": b"x" * 50 + b"\r\n", "e": b""}
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    roots = [logfiles.LogRoot(f"file://{tmp_path}", "S:\\", "\\"), logfiles.LogRoot(f"{tmp_path}/missing", "T:")]
+    files = logfiles.list_logs(spark, roots)
+    assert {r["path"]: r["size"] for r in files.collect()} == {"S:\\" + n.replace("/", "\\"): len(c) for n, c in contents.items()}
+    expected = {"S:\\a.log": LINES, "S:\\b\\_c.log": ["", "", "", "", "end"], "S:\\b\\d.log": ["x" * 50]}
+    got = [tuple(r) for r in logfiles.read_lines(files).collect()]
+    assert sorted(got) == sorted((path, i, line) for path, lines in expected.items() for i, line in enumerate(lines, 1))
+    for path, lines in expected.items():
+        placed = sorted((r.line_no, r.line) for r in logfiles.read_lines(files, number=False).collect() if r.path == path)
+        assert [line for _, line in placed] == lines
+
+
+def test_triage_reads_each_table_once(spark, tables, tmp_path):
+    """The step logs are read when their errors are saved, and not again by the
+    plan that joins them to the Spark logs."""
+    triage = G.log_triage(spark, tables)
+    plan = triage._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("engine_log_lines.parquet") == 1 and "script_log_lines.parquet" not in plan
