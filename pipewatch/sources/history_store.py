@@ -5,8 +5,9 @@ later batch replacing earlier values, and inserts each event id not stored
 yet. A batch writes its rows under a fresh attempt id and then appends one
 commit row; readers only see committed attempts, so a batch commits entirely
 or not at all, and a merge that stopped half way leaves nothing visible.
-Merging the same batch again inserts no event twice and rewrites the same
-task and parameter values, so restarts and repeats change nothing.
+Every batch has a label, by default drawn from its content. A batch that is
+committed already is skipped, so restarts and repeats change nothing, even if
+newer batches came in between.
 """
 
 from __future__ import annotations
@@ -23,6 +24,16 @@ ATTEMPT = "_attempt"
 COMMIT_SCHEMA = T.StructType([T.StructField(ATTEMPT, T.StringType()), T.StructField("label", T.StringType())])
 
 
+def content_label(*tables: DataFrame) -> str:
+    """A label that equal rows share, whatever their order."""
+    parts = []
+    for table in tables:
+        row = F.xxhash64(*table.columns)
+        n, total = table.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()
+        parts.append(f"{n}-{total or 0}")
+    return "content-" + "-".join(parts)
+
+
 class HistoryStore:
     TABLES = {
         "task_events": schemas.TASK_EVENTS,
@@ -67,9 +78,10 @@ class HistoryStore:
             self.spark.createDataFrame([], s).write.mode("append").partitionBy(ATTEMPT).parquet(f"{self.root}/{name}")
 
     def merge(self, events: DataFrame, tasks: DataFrame, parameters: DataFrame, label: str | None = None) -> str:
-        """Merges one export batch. `label` names the batch; a labelled batch
-        that is already committed is skipped."""
-        if label is not None and self.committed(label):
+        """Merges one export batch. `label` names the batch, by default after its
+        content; a batch that is already committed is skipped."""
+        label = label or content_label(events, tasks, parameters)
+        if self.committed(label):
             return label
         attempt = new_run_id()
         stamp = F.lit(attempt).alias(ATTEMPT)
@@ -88,6 +100,6 @@ class HistoryStore:
         for name, df in (("task_events", new_events), ("tasks", batch_tasks), ("task_parameters", batch_params)):
             cols = [f.name for f in self.TABLES[name].fields]
             df.select(*cols, stamp).write.mode("append").partitionBy(ATTEMPT).parquet(f"{self.root}/{name}")
-        commit = self.spark.createDataFrame([(attempt, label or attempt)], COMMIT_SCHEMA)
+        commit = self.spark.createDataFrame([(attempt, label)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
         return attempt

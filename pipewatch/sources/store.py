@@ -5,19 +5,37 @@ then appends one commit row per key it covers. Readers keep, per key, the rows
 of the newest committed run, so a rerun replaces a key's earlier output (even
 with no rows at all) and an interrupted write, which has no commit, stays
 invisible. Old runs remain on disk until an operator prunes them.
+
+A table that is written often is compacted from time to time: its current rows
+are copied to a new generation, from which readers and writers go on, so reads
+don't slow down with the number of writes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipewatch.session import new_run_id
+from pipewatch.sources.files import file_system
 
 RUN = "_run"
+#: Streams compact their tables after so many batches.
+COMPACT_EVERY = 50
+
+
+def generation(root: str) -> str:
+    """The folder that holds the table's newest complete generation."""
+    files, path = file_system(root)
+    names = [i.base_name for i in files.get_file_info(fs.FileSelector(f"{path}/generations", allow_not_found=True))]
+    for name in sorted(names, reverse=True):
+        if files.get_file_info(f"{path}/generations/{name}/commits/_SUCCESS").type == fs.FileType.File:
+            return f"{root}/generations/{name}"
+    return root
 
 
 def write_replacing(
@@ -30,6 +48,10 @@ def write_replacing(
     """Stores `df` under `root`, replacing earlier output for every key in
     `covered` (default: the keys present in `df`; with no keys, the whole
     table). Returns the run id."""
+    return _write(df, generation(root), keys, covered, partition_by)
+
+
+def _write(df: DataFrame, root: str, keys: Sequence[str], covered: DataFrame | None = None, partition_by: Sequence[str] = ()) -> str:
     run = new_run_id()
     keys = list(keys)
     data = df.withColumn(RUN, F.lit(run))
@@ -53,7 +75,7 @@ def stored_in_range(stored: DataFrame, batch: DataFrame, key: str = "id") -> Dat
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
     """The current content of a table written by `write_replacing`."""
-    keys = list(keys)
+    root, keys = generation(root), list(keys)
     run = T.StructField(RUN, T.StringType())
     data_schema = T.StructType([*schema.fields, run])
     commit_schema = T.StructType([*[schema[k] for k in keys], run])
@@ -65,3 +87,10 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequ
     if keys:
         data = data.join(latest, [*keys, RUN], "left_semi")
     return data.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = ()) -> None:
+    """Starts a new generation with the table's current rows. It counts from its
+    commit on; until then, and if it stops before, the old one stays in place.
+    Nobody else may write to the table meanwhile."""
+    _write(read_latest(spark, root, schema, keys), f"{root}/generations/{new_run_id()}", keys)

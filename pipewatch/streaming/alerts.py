@@ -29,6 +29,8 @@ ALERTS = T.StructType(
     ]
 )
 
+STORED = T.StructType([*ALERTS.fields, T.StructField(SCOPE, T.StringType())])
+
 
 def scope(task: str, event: str) -> Column:
     """What is replaced as a whole: a task, or a single event without task."""
@@ -56,8 +58,7 @@ class AlertSink:
         self.history = EventSink(spark, f"{self.root}/history")
 
     def alerts(self) -> DataFrame:
-        stored = T.StructType([*ALERTS.fields, T.StructField(SCOPE, T.StringType())])
-        return store.read_latest(self.spark, f"{self.root}/alerts", stored, [SCOPE]).drop(SCOPE)
+        return store.read_latest(self.spark, f"{self.root}/alerts", STORED, [SCOPE]).drop(SCOPE)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.history(batch, batch_id)
@@ -70,6 +71,8 @@ class AlertSink:
         rows = overdue_runs(events, self.max_hours).join(self.tasks, "task_id", "left")
         rows = rows.select(*ALERTS.fieldNames(), scope("task_id", "run_event_id").alias(SCOPE))
         store.write_replacing(rows, f"{self.root}/alerts", [SCOPE], covered=concerned)
+        if batch_id % store.COMPACT_EVERY == store.COMPACT_EVERY - 1:
+            store.compact(self.spark, f"{self.root}/alerts", STORED, [SCOPE])
 
 
 def run_alert_stream(spark: SparkSession, source: str, root: str, tasks: DataFrame, files_per_batch: int = 1) -> AlertSink:

@@ -10,13 +10,14 @@ from pipewatch.functions.logs import DEFAULT_WORKSPACE_ROOT
 from pipewatch.sources import store
 from pipewatch.sources.history_store import HistoryStore
 from pipewatch.streaming.alerts import AlertSink
-from pipewatch.streaming.triage import TriageSink
+from pipewatch.streaming.triage import run_triage_stream
 
 STEP = f"{DEFAULT_WORKSPACE_ROOT}C000001_a/02_Logs/x.log"
 
 
-def lines(spark, *rows):
-    return spark.createDataFrame(rows, "path string, line_no long, line string, is_step boolean")
+def log_file(spark, folder, *rows):
+    """One more file of lines, as a stream reads them."""
+    spark.createDataFrame(rows, schemas.LOG_LINES).coalesce(1).write.mode("append").parquet(str(folder))
 
 
 def events(spark, *rows):
@@ -24,15 +25,20 @@ def events(spark, *rows):
 
 
 def test_triage_follows_late_lines(spark, tmp_path):
-    sink = TriageSink(spark, str(tmp_path))
-    sink(lines(spark, ("S:/e.log", 1, "an early error", False), (STEP, 5, "ValueError: second", True)), 0)
-    assert [tuple(r) for r in sink.table().collect()] == [("ValueError: second", None, None, STEP, None)]
-    late = lines(spark, (STEP, 1, "Redirecting Spark logging to S:/e.log", True), (STEP, 2, "KeyError: first", True))
-    for _ in range(2):  # a repeated batch changes nothing
-        sink(late, 1)
-        assert [tuple(r) for r in sink.table().collect()] == [("KeyError: first", "an early error", "Miscellaneous error", STEP, "S:/e.log")]
-    sink(lines(spark, ("S:/e.log", 9, "error: connection reset", False)), 2)
-    assert sink.table().first().spark_error_message == "error: connection reset"
+    steps, engines = tmp_path / "steps", tmp_path / "engines"
+    table = lambda: [tuple(r) for r in run_triage_stream(spark, str(steps), str(engines), f"{tmp_path}/store").table().collect()]
+    log_file(spark, engines, ("S:/e.log", 1, "an early error"), ("S:/f.log", 1, "error: fetch"))
+    log_file(spark, steps, (STEP, 5, "ValueError: second\r"), (STEP, 9, "Redirecting Spark logging to S:/f.log"))
+    assert table() == [("ValueError: second", None, None, STEP, None)]
+    log_file(spark, steps, (STEP, 1, "Redirecting Spark logging to S:/e.log"), (STEP, 3, "KeyError: first"))
+    for _ in range(2):  # a repeated run changes nothing
+        assert table() == [("KeyError: first", "an early error", "Miscellaneous error", STEP, "S:/e.log")]
+    log_file(spark, engines, ("S:/e.log", 9, "error: connection was forcibly closed"))
+    assert table() == [("KeyError: first", "error: connection was forcibly closed", "Connection closed", STEP, "S:/e.log")]
+    # The log now follows another Spark log, and no longer the one before.
+    log_file(spark, steps, (STEP, 2, "Redirecting Spark logging to S:/f.log"))
+    log_file(spark, engines, ("S:/e.log", 10, "error: too late"))
+    assert table() == [("KeyError: first", "error: fetch", "Fetch failure while reading to or from disk", STEP, "S:/f.log")]
 
 
 def test_alerts_are_corrected_and_withdrawn(spark, tmp_path):
@@ -76,3 +82,31 @@ def test_reads_touch_only_current_runs(spark, tmp_path):
     assert current.count() == 5
     plan = current._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(_run" in plan and runs[-1] in plan and runs[0] not in plan
+
+
+def test_an_old_batch_merged_again_changes_nothing(spark, tmp_path):
+    history = HistoryStore(spark, str(tmp_path))
+    history.initialise()
+    batch = lambda name, *ids: (
+        events(spark, *((i, 7, "RUNNING", i) for i in ids)), spark.createDataFrame([(7, "t", name, "host")], schemas.TASKS),
+        spark.createDataFrame([(7, "p", name)], "task_id long, name string, value string"),
+    )
+    for name, *ids in (("old", 1, 2), ("new", 2, 3), ("old", 1, 2)):
+        history.merge(*batch(name, *ids))
+    assert (history.events().count(), history.tasks().first().name, history.parameters().first().value) == (3, "new", "new")
+
+
+def test_reads_after_compaction_touch_one_run(spark, tmp_path):
+    root, schema = str(tmp_path), spark.range(1).selectExpr("id", "id as value").schema
+    for n in (5, 4, 3):
+        store.write_replacing(spark.range(n).selectExpr("id", f"{n} as value"), root, ["id"])
+    rows = lambda: sorted(map(tuple, store.read_latest(spark, root, schema, ["id"]).collect()))
+    before = rows()
+    assert before == [(0, 3), (1, 3), (2, 3), (3, 4), (4, 5)]
+    store.compact(spark, root, schema, ["id"])
+    runs = {f.split("_run=")[1].split("/")[0] for f in store.read_latest(spark, root, schema, ["id"]).inputFiles()}
+    assert rows() == before and len(runs) == 1
+    store.write_replacing(spark.range(1).selectExpr("id", "9L as value"), root, ["id"])
+    assert rows() == [(0, 9), *before[1:]]
+    (tmp_path / "generations" / "9-half-written").mkdir()
+    assert rows() == [(0, 9), *before[1:]]
