@@ -311,6 +311,68 @@ WHERE s.recipients IS NOT NULL AND len(s.recipients) > 0
 """
 
 
+TITLE = "Failure report"
+OPS_DESK = ("ops.desk@example.com",)
+
+
+def titled_report(
+    spark: SparkSession, tables_dir: str, date_start=None, date_end=None, client_patterns=None, recipients=OPS_DESK, min_runs: int = 10, k: int = 30
+) -> DataFrame:
+    """The failure report of any window and clients as mailer-ready rows, with a
+    title that says what it covers. Without recipients there are no rows."""
+    report = failure_report(spark, tables_dir, date_start, date_end, client_patterns, min_runs, k)
+    parts = [("from", date_start), ("thru", date_end), ("for", ", ".join(client_patterns or []) if client_patterns else None)]
+    title = " ".join([TITLE, *(f"{word} {value}" for word, value in parts if value is not None)])
+    addresses = F.array(*map(F.lit, recipients or [])).cast("array<string>")
+    titled = report.select("*", F.lit(title).alias("title"), addresses.alias("recipients"), H.percent_text(F.col("failure_rate")).alias("failure_rate_text"))
+    return titled if recipients else titled.where(F.lit(False))
+
+
+TITLED_REPORT_SQL = f"""
+WITH fr AS ({FAILURE_REPORT_SQL})
+SELECT *, '{TITLE}' AS title, ['{OPS_DESK[0]}'] AS recipients, format('{{:,.2f}}%', failure_rate * 100) AS failure_rate_text FROM fr
+"""
+
+
+def delivery_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the work of each pipeline for a run date was complete, and which task
+    finished last.
+
+    A task is finished if its latest event is DONE. Each task is reduced to its
+    latest event before it meets its run date."""
+    h = S.read_history(spark, tables_dir)
+    day = F.when(F.col("value").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("value", "yyyy-MM-dd"))
+    dates = h.parameters.where(F.col("name") == "run_date").groupBy("task_id").agg(F.max(day).alias("run_date")).where("run_date is not null")
+    tasks = OH.task_master(h.events, h.parameters, h.tasks).groupBy("task_id", "pipeline_signature").agg(
+        F.max(F.struct("ts", "event_id", "event_name")).alias("last"), F.min("ts").alias("first_ts"), H.count_status(F.col("event_name"), "FAILED").alias("failures")
+    )
+    finished = F.coalesce(F.col("last.event_name") == "DONE", F.lit(False))
+    work = tasks.join(dates, "task_id").groupBy("pipeline_signature", "run_date").agg(
+        F.count("*").alias("tasks"), F.count_if(~finished).alias("unfinished_tasks"), F.sum("failures").alias("failures"), F.min("first_ts").alias("first_ts"),
+        F.max(F.struct(F.col("last.ts").alias("ts"), (-F.col("task_id")).alias("id"))).alias("end"),
+    )
+    done = F.col("unfinished_tasks") == 0
+    return work.select(
+        "pipeline_signature", "run_date", "tasks", "unfinished_tasks", "failures", "first_ts",
+        F.when(done, F.col("end.ts")).alias("delivered_ts"), F.when(done, -F.col("end.id")).alias("last_task_id"),
+    )
+
+
+DELIVERY_TIMES_SQL = f"""
+WITH {MASTER_CTE},
+d AS (SELECT DISTINCT task_id, TRY_CAST(value AS DATE) AS run_date FROM task_parameters
+      WHERE name = 'run_date' AND regexp_full_match(value, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+t AS (SELECT m.pipeline_signature, d.run_date, m.task_id, arg_max(coalesce(event_name, ''), (ts, event_id)) AS state, max(ts) AS last_ts,
+             min(ts) AS first_ts, count(*) FILTER (WHERE event_name = 'FAILED') AS failures
+      FROM master m JOIN d USING (task_id) WHERE d.run_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT pipeline_signature, run_date, count(*) AS n, count(*) FILTER (WHERE state <> 'DONE') AS u, sum(failures) AS f, min(first_ts) AS first_ts,
+             max(last_ts) AS last_ts, arg_min(task_id, (-epoch_us(last_ts), task_id)) AS last_id FROM t GROUP BY ALL)
+SELECT pipeline_signature, run_date, CAST(n AS BIGINT) AS tasks, CAST(u AS BIGINT) AS unfinished_tasks, CAST(f AS BIGINT) AS failures, first_ts,
+       CASE WHEN u = 0 THEN last_ts END AS delivered_ts, CASE WHEN u = 0 THEN last_id END AS last_task_id
+FROM g
+"""
+
+
 def _month_starts(first_month: str, last_month: str) -> list[dt.date]:
     y, m = map(int, first_month.split("-")[:2])
     ly, lm = map(int, last_month.split("-")[:2])

@@ -461,7 +461,64 @@ SELECT host, hour, CAST(count(*) AS BIGINT) AS tasks, CAST(count(*) - count(wait
 FROM w GROUP BY host, hour
 """
 
+SURVIVAL_MINUTES = (1, 5, 15, 30, 60, 120, 360, 720, 1440)
+
+
+def run_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per family, the share of runs that go on for longer than some minutes.
+
+    A run without an outcome counts as going on until its task starts again, or
+    until the latest event, and leaves the reckoning then (the Kaplan-Meier
+    estimate). Runs are first counted by exact duration. The runs still at risk
+    at each duration follow from a running sum in buckets, so a family with most
+    of the runs is not sorted in one task.
+    """
+    storage_root(spark)
+    events = S.read_table(spark, tables_dir, "task_events")
+    runs = RU.numbered_runs(OH.unique_events(events)).select("task_id", "segment", "start_ts", "end_ts").checkpoint()
+    latest = events.agg(F.max("ts")).first()[0]
+    following = runs.select("task_id", (F.col("segment") - 1).alias("segment"), F.col("start_ts").alias("next_ts"))
+    seen = runs.where("end_ts is null").join(following, ["task_id", "segment"], "left").withColumn("until_ts", F.coalesce("next_ts", F.lit(latest)))
+    length = lambda end: (RU.micros(end) - RU.micros("start_ts")).alias("length")
+    observed = runs.where("end_ts is not null").select("task_id", length("end_ts"), F.lit(1).alias("ended")).unionByName(
+        seen.select("task_id", length("until_ts"), F.lit(0).alias("ended"))
+    )
+    names = S.read_table(spark, tables_dir, "tasks").select(F.col("id").alias("task_id"), "name")
+    counts = observed.join(names, "task_id").groupBy("name", "length").agg(F.count("*").alias("n"), F.sum("ended").alias("ended")).checkpoint()
+    totals = counts.groupBy("name").agg(F.sum("n").alias("runs"), (F.sum("n") - F.sum("ended")).alias("open_runs"))
+
+    before = Q.running(counts, ["name"], ["length"], Q.range_bucket("length", 60_000_000), {"before": ("sum", "n")}, inclusive=False)
+    left = before.where("ended > 0").join(totals, "name").withColumn("going_on", 1 - F.col("ended") / (F.col("runs") - F.col("before")))
+    # The product over all durations up to a mark, from one band between marks to the next.
+    mark = F.coalesce(*[F.when(F.col("length") <= m * 60_000_000, m) for m in SURVIVAL_MINUTES])
+    shares = left.withColumn("minutes", mark).where("minutes is not null").groupBy("name", "minutes").agg(
+        F.sum(F.when(F.col("going_on") > 0, F.log("going_on"))).alias("log_share"), F.count_if(F.col("going_on") <= 0).alias("none_left")
+    )
+    marks = totals.withColumn("minutes", F.explode(F.array(*map(F.lit, SURVIVAL_MINUTES)))).join(shares, ["name", "minutes"], "left")
+    upto = Window.partitionBy("name").orderBy("minutes")
+    log_share = F.coalesce(F.sum("log_share").over(upto), F.lit(0.0))
+    share = F.when(F.coalesce(F.sum("none_left").over(upto), F.lit(0)) > 0, 0.0).otherwise(F.exp(log_share))
+    return marks.select("name", "minutes", share.alias("share_running"), "runs", "open_runs")
+
+
+RUN_SURVIVAL_SQL = f"""
+WITH {RUNS_CTE},
+o AS (SELECT *, lead(start_ts) OVER (PARTITION BY task_id ORDER BY start_ts, run_event_id) AS next_ts FROM runs),
+l AS (SELECT t.name, o.end_ts IS NOT NULL AS ended,
+             epoch_us(coalesce(o.end_ts, o.next_ts, (SELECT max(ts) FROM task_events))) - epoch_us(o.start_ts) AS d
+      FROM o JOIN tasks t ON t.id = o.task_id),
+c AS (SELECT name, d, count(*) AS n, count(*) FILTER (WHERE ended) AS e FROM l GROUP BY ALL),
+r AS (SELECT *, sum(n) OVER (PARTITION BY name ORDER BY d DESC) AS at_risk FROM c),
+s AS (SELECT name, CAST(sum(n) AS BIGINT) AS runs, CAST(sum(n) - sum(e) AS BIGINT) AS open_runs FROM c GROUP BY name),
+m AS (SELECT CAST(unnest([{', '.join(map(str, SURVIVAL_MINUTES))}]) AS INTEGER) AS minutes)
+SELECT s.name, m.minutes, coalesce((SELECT product(1 - r.e / r.at_risk) FROM r WHERE r.name = s.name AND r.e > 0 AND r.d <= m.minutes * 60000000::BIGINT), 1) AS share_running,
+       s.runs, s.open_runs
+FROM s CROSS JOIN m
+"""
+
+
 ORACLE_CASES = {
+    "run_survival": (run_survival, RUN_SURVIVAL_SQL),
     "queue_waits": (queue_waits, QUEUE_WAITS_SQL),
     "run_durations": (run_durations, RUN_DURATIONS_SQL),
     "long_running_outliers": (long_running_outliers, LONG_RUNNING_OUTLIERS_SQL),

@@ -51,6 +51,25 @@ LOG_LINES = T.StructType(
     ]
 )
 
+TASK_VERSIONS = T.StructType(
+    [
+        T.StructField("version_id", T.LongType()),
+        T.StructField("task_id", T.LongType()),
+        T.StructField("recorded_at", T.TimestampNTZType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("host", T.StringType()),
+    ]
+)
+
+RUN_TOTALS = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("runs", T.LongType()),
+        T.StructField("failures", T.LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "task_events": TASK_EVENTS,
     "tasks": TASKS,
@@ -58,6 +77,8 @@ TABLE_SCHEMAS = {
     "subscriptions": SUBSCRIPTIONS,
     "script_log_lines": LOG_LINES,
     "engine_log_lines": LOG_LINES,
+    "task_versions": TASK_VERSIONS,
+    "run_totals": RUN_TOTALS,
 }
 
 TRIAGE = T.StructType(

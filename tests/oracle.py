@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("task_events", "tasks", "task_parameters", "subscriptions", "script_log_lines", "engine_log_lines")
+TABLES = ("task_events", "tasks", "task_parameters", "subscriptions", "script_log_lines", "engine_log_lines", "task_versions", "run_totals")
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -1,6 +1,7 @@
 """Sinks and stores correct earlier rows, survive repeats, and hide what was not
 committed. All events and log lines here are made up for the tests."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -104,7 +105,7 @@ def test_reads_after_compaction_touch_one_run(spark, tmp_path):
     before = rows()
     assert before == [(0, 3), (1, 3), (2, 3), (3, 4), (4, 5)]
     store.compact(spark, root, schema, ["id"])
-    runs = {f.split("_run=")[1].split("/")[0] for f in store.read_latest(spark, root, schema, ["id"]).inputFiles()}
+    runs = {re.search("_run[^/]*", f)[0] for f in store.read_latest(spark, root, schema, ["id"]).inputFiles()}
     assert rows() == before and len(runs) == 1
     store.write_replacing(spark.range(1).selectExpr("id", "9L as value"), root, ["id"])
     assert rows() == [(0, 9), *before[1:]]
