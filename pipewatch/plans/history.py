@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pipewatch import schemas
 from pipewatch.functions import history as H
 from pipewatch.operators import history as OH
+from pipewatch.operators import levels as L
 from pipewatch.plans.common import source_folder
+from pipewatch.plans.reports import MASTER_CTE
 from pipewatch.sources import store
 from pipewatch.sources import tables as S
 
@@ -199,6 +201,51 @@ UNION ALL SELECT 'tasks', r, k, q, r - k - q FROM t
 UNION ALL SELECT 'task_parameters', r, k, q, r - k - q FROM p
 """
 
+KEEP_MONTHS = 12
+TOTALS = ("runs", "failures")
+
+
+def retain_history(spark: SparkSession, root: str, tasks: DataFrame, parameters: DataFrame, keep_months: int = KEEP_MONTHS) -> DataFrame:
+    """Replaces the events of the history stored at `root` that lie before its last
+    `keep_months` whole months by daily totals, and returns all totals.
+
+    The history is a release of `task_events` and `run_totals` (`sources.store`).
+    The smaller events and the new totals are published together, so that no event
+    is lost or counted twice, wherever a run stops. The totals count what the
+    reports count; events that no report counts go as well. If nothing is old
+    enough, the history stays as it is."""
+    events, totals = store.read_released(spark, root, "task_events"), store.read_released(spark, root, "run_totals")
+    cutoff = F.add_months(F.trunc(F.lit(events.agg(F.max("ts")).first()[0]).cast("date"), "MM"), -keep_months).cast("timestamp_ntz")
+    old = events.where(F.col("ts") < cutoff)
+    if old.isEmpty():
+        return totals
+    day = F.col("ts").cast("date").alias("day")
+    master = OH.task_master(old, parameters, tasks)
+    added = L.status_counts(master.select(day, "name", "event_name"), ["day", "name"]).select("day", "name", *TOTALS)
+    release = store.Release(spark, root)
+    release.write("task_events", events.where((F.col("ts") >= cutoff) | F.col("ts").isNull()))
+    written = release.write("run_totals", totals.unionByName(added).groupBy("day", "name").agg(*[F.sum(c).alias(c) for c in TOTALS]))
+    release.publish()
+    return written
+
+
+def history_release(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Stores exported events and totals as a history that `retain_history` keeps small."""
+    release = store.Release(spark, root)
+    release.write("task_events", S.read_table(spark, tables_dir, "task_events"))
+    totals = S.read_table(spark, tables_dir, "run_totals").groupBy("day", "name").agg(*[F.sum(c).alias(c) for c in TOTALS])
+    release.write("run_totals", totals)
+    release.publish()
+
+
+HISTORY_RETENTION_SQL = f"""
+WITH {MASTER_CTE}, cut AS (SELECT date_trunc('month', max(ts)) - INTERVAL {KEEP_MONTHS} MONTH AS at FROM task_events),
+t AS (SELECT day, name, runs, failures FROM run_totals UNION ALL
+      SELECT CAST(ts AS DATE), name, CAST(event_name = 'RUNNING' AS BIGINT), CAST(event_name = 'FAILED' AS BIGINT) FROM master, cut WHERE ts < cut.at)
+SELECT day, name, CAST(sum(coalesce(runs, 0)) AS BIGINT) AS runs, CAST(sum(coalesce(failures, 0)) AS BIGINT) AS failures FROM t GROUP BY ALL
+"""
+
+
 ORACLE_CASES = {
     "history_quality_audit": (history_quality_audit, HISTORY_QUALITY_AUDIT_SQL),
     "parameter_name_profile": (parameter_name_profile, PARAMETER_NAME_PROFILE_SQL),

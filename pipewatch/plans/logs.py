@@ -15,10 +15,12 @@ from pipewatch.functions import logs as LG
 from pipewatch.operators import logs as OL
 from pipewatch.operators import sequence as Q
 from pipewatch.operators.components import connected_components
+from pipewatch.plans.common import source_folder
 from pipewatch.plans.rates import SKETCH_BITS
 from pipewatch.session import storage_root
 from pipewatch.sources import tables as S
 from pipewatch.sources.logfiles import LogRoot, list_logs, read_lines
+from pipewatch.sources.word_index import WordIndex
 
 LAYOUT = LG.LogLayout()
 
@@ -309,6 +311,21 @@ UNION ALL SELECT 'engine', path, line_no, line FROM engine_log_lines WHERE conta
 """
 
 
+def log_word_index(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Which logs contain which words, from an index that is stored and brought up
+    to date."""
+    index = WordIndex(spark, out or source_folder(spark, "log_word_index", tables_dir))
+    index.add(_both(spark, tables_dir), "all lines")
+    return index.table()
+
+
+LOG_WORD_INDEX_SQL = """
+WITH l AS (SELECT 'script' AS source, * FROM script_log_lines UNION ALL SELECT 'engine', * FROM engine_log_lines),
+w AS (SELECT source, path, line_no, unnest(list_distinct(regexp_extract_all(lower(line), '[\\p{L}\\p{Nd}]+'))) AS word FROM l)
+SELECT word, source, path, CAST(count(*) AS BIGINT) AS lines, min(line_no) AS first_line_no FROM w GROUP BY ALL
+"""
+
+
 def _error_templates(lines: DataFrame) -> DataFrame:
     errors = lines.where(LG.is_error(F.col("line"))).withColumn("line", LG.strip_cr(F.col("line")))
     return errors.withColumn("template", LG.message_template(F.col("line")))
@@ -582,6 +599,7 @@ ORACLE_CASES = {
     "first_error_context": (first_error_context, FIRST_ERROR_CONTEXT_SQL),
     "log_pointer_index": (log_pointer_index, LOG_POINTER_INDEX_SQL),
     "log_grep": (log_grep, LOG_GREP_SQL),
+    "log_word_index": (log_word_index, LOG_WORD_INDEX_SQL),
     "error_message_templates": (error_message_templates, ERROR_MESSAGE_TEMPLATES_SQL),
     "frequent_error_templates": (frequent_error_templates, FREQUENT_ERROR_TEMPLATES_SQL),
     "log_volume": (log_volume, LOG_VOLUME_SQL),

@@ -189,9 +189,10 @@ def _subscription_day_counts(
     )
 
 
-def batch_report_rows(spark: SparkSession, tables_dir: str, min_runs: int = 10, k: int = 30) -> DataFrame:
-    """Unstored batch report: top-k per subscription over its window."""
-    subs = S.read_subscriptions(spark, tables_dir)
+def batch_report_rows(spark: SparkSession, tables_dir: str, min_runs: int = 10, k: int = 30, subs: DataFrame | None = None) -> DataFrame:
+    """Unstored batch report: top-k per subscription over its window. `subs` are
+    all subscriptions by default."""
+    subs = S.read_subscriptions(spark, tables_dir) if subs is None else subs
     windows = SUB.subscription_windows(subs)
     by = ["subscription_id", "date_start", "date_end"]
     counts = _subscription_day_counts(_daily_counts_of(spark, tables_dir, windows), windows, _client_codes(spark, tables_dir), subs, by)
@@ -270,12 +271,9 @@ FROM ranked WHERE rank <= 30
 """
 
 
-def report_table(spark: SparkSession, tables_dir: str, min_runs: int = 10, k: int = 30, out: str | None = None) -> DataFrame:
-    """Mailer-ready rows: batch report rows of subscriptions with recipients,
-    with a title, the recipient list as stored and the rate as percent text.
-    Stored partitioned by subscription."""
-    subs = S.read_subscriptions(spark, tables_dir)
-    rows = batch_report_rows(spark, tables_dir, min_runs, k)
+def mailer_rows(rows: DataFrame, subs: DataFrame) -> DataFrame:
+    """Batch report rows of the subscriptions with recipients, with a title, the
+    recipient list as stored and the rate as percent text."""
     patterns = F.col("client_patterns")
     title = F.concat(
         F.lit("Failure report from "),
@@ -287,12 +285,18 @@ def report_table(spark: SparkSession, tables_dir: str, min_runs: int = 10, k: in
         ),
     )
     mailed = subs.where(F.col("recipients").isNotNull() & (F.size("recipients") > 0))
-    table = rows.join(mailed.select("subscription_id", "client_patterns", "recipients"), "subscription_id").select(
+    return rows.join(mailed.select("subscription_id", "client_patterns", "recipients"), "subscription_id").select(
         *rows.columns,
         title.alias("title"),
         "recipients",
         H.percent_text(F.col("failure_rate")).alias("failure_rate_text"),
     )
+
+
+def report_table(spark: SparkSession, tables_dir: str, min_runs: int = 10, k: int = 30, out: str | None = None) -> DataFrame:
+    """The batch report as mailer-ready rows, stored partitioned by subscription."""
+    subs = S.read_subscriptions(spark, tables_dir)
+    table = mailer_rows(batch_report_rows(spark, tables_dir, min_runs, k), subs)
     root = out or source_folder(spark, "report_table", tables_dir)
     store.write_replacing(table, root, keys=["subscription_id"], covered=subs.select("subscription_id"), partition_by=["subscription_id"])
     return store.read_latest(spark, root, table.schema, keys=["subscription_id"])

@@ -18,22 +18,12 @@ from pyspark.sql import types as T
 
 from pipewatch import schemas
 from pipewatch.session import new_run_id
-from pipewatch.sources.store import stored_in_range
+from pipewatch.sources.store import content_label, stored_in_range
 
 ATTEMPT = "_attempt"
 COMMIT_SCHEMA = T.StructType([T.StructField(ATTEMPT, T.StringType()), T.StructField("label", T.StringType())])
 
 
-def content_label(*tables: DataFrame) -> str:
-    """A label that equal rows share, whatever their order."""
-    parts = []
-    for table in tables:
-        row = F.xxhash64(*table.columns)
-        n, total = table.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()
-        parts.append(f"{n}-{total or 0}")
-    return "content-" + "-".join(parts)
-
-
 class HistoryStore:
     TABLES = {
         "task_events": schemas.TASK_EVENTS,

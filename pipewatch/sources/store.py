@@ -94,3 +94,41 @@ def compact(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence
     commit on; until then, and if it stops before, the old one stays in place.
     Nobody else may write to the table meanwhile."""
     _write(read_latest(spark, root, schema, keys), f"{root}/generations/{new_run_id()}", keys)
+
+
+def content_label(*tables: DataFrame) -> str:
+    """A label that equal rows share, whatever their order."""
+    parts = []
+    for table in tables:
+        row = F.xxhash64(*table.columns)
+        n, total = table.agg(F.count("*"), F.sum(row.cast("decimal(38,0)"))).first()
+        parts.append(f"{n}-{total or 0}")
+    return "content-" + "-".join(parts)
+
+
+def is_written(root: str) -> bool:
+    """Whether anything was committed below `root`."""
+    files, path = file_system(root)
+    return files.get_file_info(f"{path}/commits/_SUCCESS").type == fs.FileType.File
+
+
+class Release:
+    """Tables that belong together. They are written one by one and published by
+    a single commit, so readers see all of them or those of the release before."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.run = spark, root, new_run_id()
+
+    def write(self, name: str, table: DataFrame) -> DataFrame:
+        """Writes a table and returns it as written."""
+        table.write.parquet(f"{self.root}/{self.run}/{name}")
+        return self.spark.read.schema(table.schema).parquet(f"{self.root}/{self.run}/{name}")
+
+    def publish(self) -> None:
+        self.spark.range(1).select(F.lit(self.run).alias(RUN)).write.mode("append").parquet(f"{self.root}/commits")
+
+
+def read_released(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the newest release below `root`."""
+    run = spark.read.schema(f"{RUN} string").parquet(f"{root}/commits").agg(F.max(RUN)).first()[0]
+    return spark.read.parquet(f"{root}/{run}/{name}")
