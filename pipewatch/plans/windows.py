@@ -23,8 +23,8 @@ from pipewatch.sources import tables as S
 
 #: Values that a duration sketch keeps at least; its rank error is below 1%.
 DURATION_VALUES = 400
-SUMMARIES = T.StructType.fromDDL("day date, name string, runs long, tasks binary, durations binary")
-PROGRESS = T.StructType.fromDDL("last_event_id long, events long")
+SUMMARIES = T.StructType().add("day", "date").add("name", "string").add("runs", "long").add("tasks", "binary").add("durations", "binary")
+PROGRESS = T.StructType().add("last_event_id", "long").add("events", "long")
 
 
 def daily_summaries(runs: DataFrame) -> DataFrame:

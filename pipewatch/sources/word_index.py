@@ -20,7 +20,10 @@ from pipewatch.sources.logfiles import LogRoot, list_logs, read_lines
 BUCKETS = 64
 WORD = r"([\p{L}\p{Nd}]+)"
 BATCH = "batch"
-COUNTS = T.StructType.fromDDL(f"word string, source string, path string, lines long, first_line_no long, {BATCH} string, bucket int")
+COUNTS = (
+    T.StructType().add("word", "string").add("source", "string").add("path", "string").add("lines", "long")
+    .add("first_line_no", "long").add(BATCH, "string").add("bucket", "integer")
+)
 
 
 def words(line: str | Column) -> Column:

@@ -5,16 +5,22 @@ import os
 import pytest
 
 from oracle import assert_same, duck
+from pipewatch.plans import causes as K
 from pipewatch.plans import history as HI
 from pipewatch.plans import logs as G
 from pipewatch.plans import overview as X
 from pipewatch.plans import rates as R
+from pipewatch.plans import refresh as N
 from pipewatch.plans import reports as P
+from pipewatch.plans import restated as V
 from pipewatch.plans import runs as U
 
 CASES = {
     "task_master": (P.task_master_job, P.TASK_MASTER_SQL),
     "failure_report": (P.failure_report, P.FAILURE_REPORT_SQL),
+    "titled_report": (P.titled_report, P.TITLED_REPORT_SQL),
+    "delivery_times": (P.delivery_times, P.DELIVERY_TIMES_SQL),
+    "nightly_refresh": (N.nightly_refresh, N.NIGHTLY_REFRESH_SQL),
     "reporting_window": (P.reporting_window, P.REPORTING_WINDOW_SQL),
     "batch_report": (P.batch_report, P.BATCH_REPORT_SQL),
     "report_table": (P.report_table, P.REPORT_TABLE_SQL),
@@ -40,6 +46,8 @@ CASES.update(U.ORACLE_CASES)
 CASES.update(G.ORACLE_CASES)
 CASES.update(HI.ORACLE_CASES)
 CASES.update(X.ORACLE_CASES)
+CASES.update(K.ORACLE_CASES)
+CASES.update(V.ORACLE_CASES)
 
 SCALES = os.environ.get("TEST_SCALES", "sf0.01,odd").split(",")
 
