@@ -46,7 +46,7 @@ OTHER, END, COLON = "-", ".", ":"
 LEVELS = "ABCDEFGHIJKLMNOP"
 STEP = 0.5
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?;:]")
-CHARGED = re.compile(rf"[^{END}]*[{LEVELS}t][^{END}]*")
+CHARGED = re.compile(f"[{LEVELS}t]")
 
 
 @dataclass(frozen=True)
@@ -143,7 +143,7 @@ class Grammar:
         tags = self.tagged(text or "")
         if len(self.tags) > CACHED_WORDS:
             self.tags.clear()
-        total = sum(map(self.clause, CHARGED.findall(tags)))
+        total = sum(self.clause(clause) for clause in tags.split(END) if CHARGED.search(clause))
         return math.log1p(total), math.log1p(100 * total / (len(tags) + 20))
 
     def score(self, text: str | None) -> float:
