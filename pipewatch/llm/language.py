@@ -10,21 +10,20 @@ the language that codes it shortest wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_PER_LANGUAGE = 2_000
-SYMBOLS = 48
 ORDER = 3
 BATCH_CHARS = 1_000_000
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 def text_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -34,11 +33,11 @@ def text_bytes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0, *map(len, parts[:-1])])
 
 
-def windows(codes: np.ndarray, base: int) -> np.ndarray:
-    """Each run of ORDER + 1 codes as one number, by the position of its first."""
-    key = codes[: len(codes) - ORDER].astype(np.int64)
+def windows(data: np.ndarray) -> np.ndarray:
+    """Each run of ORDER + 1 bytes as one number, by the position of its first."""
+    key = data[: len(data) - ORDER].astype(np.int64)
     for i in range(1, ORDER + 1):
-        key = key * base + codes[i : len(codes) - ORDER + i]
+        key = key << 8 | data[i : len(data) - ORDER + i]
     return key
 
 
@@ -49,7 +48,7 @@ def window_counts(docs: DataFrame, text: str, language: str) -> DataFrame:
         for rows in batches:
             for name, part in rows.groupby("language"):
                 data, starts = text_bytes(list(part["text"]))
-                key = windows(data, 256)
+                key = windows(data)
                 inside = np.ones(len(data), bool)
                 for i in range(1, ORDER + 1):
                     inside[starts - i] = False  # these reach into the next text; for the first, they lie past the end
@@ -61,57 +60,69 @@ def window_counts(docs: DataFrame, text: str, language: str) -> DataFrame:
     return counts.groupBy("language", "window").agg(F.sum("n").alias("n"))
 
 
-class LanguageModel:
-    """Frozen context statistics, and code lengths under them.
+def looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key among sorted `keys`; NaN if it isn't there."""
+    if not len(keys):
+        return np.full(len(wanted), np.nan)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], np.nan)
+
 
-    The bytes that are most frequent in training have a symbol each; the others
-    share one. What tells them apart costs the same in every language.
+class ContextTree:
+    """What each byte costs after each context, in bits, for one language.
+
+    Only bytes and contexts seen in training are kept. For every order there are
+    the costs of the bytes that followed a context, and the cost of escaping from
+    it, after which a byte costs what it does in the next shorter context. In the
+    end every byte costs eight bits.
     """
 
+    def __init__(self, seen: np.ndarray, n: np.ndarray):
+        self.levels: list[tuple[np.ndarray, ...]] = []
+        for order in range(ORDER + 1):
+            keys, at = np.unique(seen & (1 << 8 * (order + 1)) - 1, return_inverse=True)
+            count = np.bincount(at, n, len(keys))
+            contexts, of = np.unique(keys >> 8, return_inverse=True)
+            total, kinds = np.bincount(of, count, len(contexts)), np.bincount(of, minlength=len(contexts))
+            # The bytes seen here are ruled out in shorter contexts.
+            left = 1 - np.bincount(of, np.exp2(-self.lengths(keys)), len(contexts))
+            escape = np.where(kinds < 256, kinds / (total + kinds), 0)
+            cost = -np.log2(count / total[of] * (1 - escape[of]))
+            leave = np.log2(np.where(kinds < 256, np.maximum(left, 1e-12) / np.maximum(escape, 1e-300), 1))
+            self.levels.append((keys, cost, contexts, leave))
+
+    def lengths(self, wanted: np.ndarray, order: int | None = None) -> np.ndarray:
+        """The cost of the last byte of each window after the bytes before it."""
+        order = len(self.levels) - 1 if order is None else order
+        if order < 0:
+            return np.full(len(wanted), 8.0)
+        keys, cost, contexts, leave = self.levels[order]
+        window = wanted & (1 << 8 * (order + 1)) - 1
+        bits = looked_up(keys, cost, window)
+        unseen = np.isnan(bits)
+        bits[unseen] = np.nan_to_num(looked_up(contexts, leave, window[unseen] >> 8)) + self.lengths(wanted[unseen], order - 1)
+        return bits
+
+
+class LanguageModel:
+    """Frozen context statistics of each language, and code lengths under them."""
+
     def __init__(self, counts: pd.DataFrame):
         self.languages = sorted(set(counts["language"]))
-        window, n = counts["window"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
-        frequent = np.argsort(-np.bincount(window % 256, n, 256), kind="stable")[: SYMBOLS - 1]
-        self.symbol = np.full(256, SYMBOLS - 1, np.uint8)
-        self.symbol[frequent] = np.arange(len(frequent))
-        key = np.zeros(len(window), np.int64)
-        for i in range(ORDER, -1, -1):
-            key = key * SYMBOLS + self.symbol[(window >> 8 * i) & 255]
-        language = counts["language"].to_numpy()
-        self.counts = []
-        for name in self.languages:
-            keys, at = np.unique(key[language == name], return_inverse=True)
-            self.counts.append((keys, np.bincount(at, n[language == name])))
-        self.bits: list[np.ndarray] = []
-
-    def compile(self) -> None:
-        """Works out the code length of every symbol after every context."""
-        for keys, n in self.counts:
-            p = np.full((1, SYMBOLS), 1 / SYMBOLS, np.float32)
-            for order in range(ORDER + 1):
-                window = keys % SYMBOLS ** (order + 1)
-                known, row = np.unique(window // SYMBOLS, return_inverse=True)
-                c = np.bincount(row * SYMBOLS + window % SYMBOLS, n, len(known) * SYMBOLS).reshape(-1, SYMBOLS)
-                p = np.tile(p, (SYMBOLS if order else 1, 1))
-                total, kinds = c.sum(axis=1, keepdims=True), (c > 0).sum(axis=1, keepdims=True)
-                left = np.where(c > 0, 0, p[known])
-                rest = left.sum(axis=1, keepdims=True)
-                escape = np.where(rest > 0, kinds / (total + kinds), 0)
-                p[known] = c / total * (1 - escape) + left * (escape / np.where(rest > 0, rest, 1))
-            self.bits.append(-np.log2(p, out=p).ravel())
+        parts = (counts[counts["language"] == name] for name in self.languages)
+        self.trees = [ContextTree(part["window"].to_numpy(np.int64), part["n"].to_numpy(np.float64)) for part in parts]
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits that each text takes under each language (texts x languages)."""
-        if not self.bits:
-            self.compile()
         data, starts = text_bytes(texts)
-        key = windows(self.symbol[data], SYMBOLS)
+        # Texts repeat most of their windows, so each is looked up once.
+        found, at = np.unique(windows(data), return_inverse=True)
         ends = np.r_[starts[1:], len(data)] - ORDER
-        edges = np.minimum(np.c_[starts, ends].ravel(), len(key))
+        edges = np.minimum(np.c_[starts, ends].ravel(), len(at))
         out = np.zeros((len(texts), len(self.languages)))
-        for i, bits in enumerate(self.bits):
+        for i, tree in enumerate(self.trees):
             # A last zero lets the final text's end be an edge.
-            out[:, i] = np.add.reduceat(np.r_[bits[key], np.float32(0)], edges, dtype=np.float64)[::2]
+            out[:, i] = np.add.reduceat(np.r_[tree.lengths(found)[at], 0.0], edges)[::2]
         out[starts == ends] = 0
         return out
 
