@@ -60,13 +60,15 @@ def embedding_dedup(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
     is at least `threshold`. `component_id` is the smallest key reachable by
     links, and the row that has it is kept. Vectors that are null, zero, or hold
     null or non-finite components link with nothing, nor do vectors of different
-    lengths. Equal vectors are compared once, as one vector with copies. Rows
-    with a null key have no component and are not kept.
+    lengths. Equal vectors are compared once, as one vector with copies. Rows that
+    repeat a key are rows of their own. Rows with a null key have no component
+    and are not kept.
     """
     storage_root(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(group).alias("grp"), F.col(vector).cast("array<double>").alias("vector"))
     fit = rows.where(usable("vector") & F.col("grp").isNotNull() & F.col("id").isNotNull())
-    distinct = fit.groupBy("grp", "vector").agg(F.min("id").alias("rep"), F.count("*").alias("copies")).checkpoint()
+    distinct = fit.groupBy("grp", "vector").agg(F.min("id").alias("lead"), F.count("*").alias("copies"))
+    distinct = distinct.withColumn("rep", F.monotonically_increasing_id()).checkpoint()
     tables, bits = table_shape(distinct.count(), threshold)
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,9 +84,11 @@ def embedding_dedup(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
         F.xxhash64("grp", "length", "table", "side").alias("key"), "id", F.col("length").alias("weight"), "table"
     )
     links = linked_rows(members, signed.select("id", "copies", "vector", "sides"), lambda a, b: cosine_links(a, b, threshold))
-    found = distinct.join(links.withColumnRenamed("id", "rep"), "rep", "left").checkpoint()
+    linked = distinct.select("rep", "lead").join(links.withColumnRenamed("id", "rep"), "rep").checkpoint()
+    leads = linked.groupBy("component").agg(F.min("lead").alias("component_id"))
+    found = distinct.join(linked.join(leads, "component").select("rep", "links", "component_id"), "rep", "left").checkpoint()
     of_row = fit.select("id", "grp", "vector").join(found, ["grp", "vector"]).select(
-        "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "rep").alias("component_id")
+        "id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component_id", "lead").alias("component_id")
     )
     alone = rows.where(~(usable("vector") & F.col("grp").isNotNull() & F.col("id").isNotNull())).select(
         "id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,6 @@ NEIGHBOURS = 10
 #: How much narrower than the exact bound the search looks; 1 is exact.
 RELAXATION = 1.5
 LEAF = 64
-QUERY_BLOCK = 2_000
 CELLS = 4_000_000
 
 
@@ -29,9 +29,9 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 class VantagePointTree:
     """Each node splits its rows by their distance to one of them."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.root = self.build(np.argsort(ids, kind="stable"), np.random.default_rng(5))
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray):
+        self.rows, self.ids, self.vectors = rows, ids, vectors
+        self.root = self.build(np.lexsort((rows, ids)), np.random.default_rng(5))
 
     def build(self, rows: np.ndarray, rng: np.random.Generator):
         if len(rows) > LEAF:
@@ -42,10 +42,10 @@ class VantagePointTree:
                 return centre, radius, self.build(rows[~outside], rng), self.build(rows[outside], rng)
         return rows
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> tuple[np.ndarray, np.ndarray]:
+    def search(self, query_rows: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> tuple[np.ndarray, np.ndarray]:
         """(ids, distances) of the k nearest rows of each query, itself left
         out; places not filled have an infinite distance."""
-        self.query_ids, self.queries, self.relaxation = query_ids, queries, relaxation
+        self.query_rows, self.queries, self.relaxation = query_rows, queries, relaxation
         self.near = np.full((len(queries), k), np.inf)
         self.near_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.visit(self.root, np.arange(len(queries)))
@@ -70,7 +70,7 @@ class VantagePointTree:
     def scan(self, rows: np.ndarray, active: np.ndarray) -> None:
         found = distances(self.queries[active], self.vectors[rows])
         ids = np.broadcast_to(self.ids[rows], found.shape)
-        found = np.where(ids == self.query_ids[active, None], np.inf, found)
+        found = np.where(self.rows[rows] == self.query_rows[active, None], np.inf, found)
         ids, found = np.c_[self.near_ids[active], ids], np.c_[self.near[active], found]
         best = np.lexsort((ids, found), axis=1)[:, : self.near.shape[1]]
         self.near_ids[active] = np.take_along_axis(ids, best, 1)
@@ -87,29 +87,41 @@ def nearest_neighbours(
     `relaxation` 1 searches exactly; larger values skip branches that may still
     hold a neighbour. Vectors that are null, zero, or hold null or non-finite
     components take no part, nor do rows with a null key; vectors are compared
-    with those of their own length. Queries and rows meet in blocks.
+    with those of their own length. Rows that repeat a key are rows of their own,
+    as queries too. Each shard is one tree, built once, which all queries visit.
     """
     storage_root(vectors.sparkSession)
     rows = vectors.where(usable(vector) & F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.size(vector).alias("length"), is_query.alias("asks")
+        F.monotonically_increasing_id().alias("row"), F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"),
+        F.size(vector).alias("length"), is_query.alias("asks"),
     ).checkpoint()
-    n, asking = rows.agg(F.count("*"), F.count_if("asks")).first()
+    n = rows.count()
     shards = math.ceil(n / min(65_536, max(1_024, 8 * math.isqrt(n)))) or 1
-    blocks = math.ceil(asking / QUERY_BLOCK) or 1
-    spread = lambda count: F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
-    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    held = rows.withColumn("shard", spread(shards)).withColumn("part", each(blocks)).drop("asks")
-    asked = rows.where("asks").withColumn("part", spread(blocks)).withColumn("shard", each(shards)).drop("asks")
-
-    def search(rows: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if not len(rows) or not len(queries):
-            return pd.DataFrame({"query_id": [], "id": [], "score": []})
-        tree = VantagePointTree(rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()))
-        ids, score = tree.search(queries["id"].to_numpy(), np.stack(queries["vector"].to_numpy()), k, relaxation)
-        found = np.isfinite(score)
-        return pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy(), found.sum(axis=1)), "id": ids[found], "score": score[found]})
-
-    where = ["length", "shard", "part"]
-    found = held.groupBy(*where).cogroup(asked.groupBy(*where)).applyInPandas(search, "query_id long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+    held = rows.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")).withColumn("asks", F.lit(False))
+    asked = rows.where("asks").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Of each shard the rows come first, then the queries."""
+        at, waiting, tree = None, [], None
+        for batch in batches:
+            for (length, shard, asks), part in batch.groupby(["length", "shard", "asks"]):
+                if (length, shard) != at:
+                    at, waiting, tree = (length, shard), [], None
+                if not asks:
+                    waiting.append(part)
+                    continue
+                if not waiting:
+                    continue
+                if tree is None:
+                    all_rows = pd.concat(waiting)
+                    tree = VantagePointTree(all_rows["row"].to_numpy(), all_rows["id"].to_numpy(), np.stack(all_rows["vector"].to_numpy()))
+                ids, score = tree.search(part["row"].to_numpy(), np.stack(part["vector"].to_numpy()), k, relaxation)
+                found = np.isfinite(score)
+                asking = part[["row", "id"]].to_numpy().repeat(found.sum(axis=1), axis=0)
+                yield pd.DataFrame({"row": asking[:, 0], "query_id": asking[:, 1], "id": ids[found], "score": score[found]})
+
+    where = ["length", "shard"]
+    dealt = held.unionByName(asked).repartition(shards, *where).sortWithinPartitions(*where, "asks")
+    found = dealt.mapInPandas(search, "row long, query_id long, id long, score double")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy("score", "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(key), "score")
