@@ -71,6 +71,17 @@ def test_nearest_neighbours_are_exact_without_relaxation(vectors):
     assert all(i < 1000 or i == 1006 or i == 2000 for i in got)
 
 
+def test_vectors_that_share_an_id(spark):
+    """An id under two labels, with one true link in each, and twice as a query."""
+    a, near_a, b, near_b = [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [0.0, 0.0, 2.0], [0.0, 0.02, 2.0]
+    rows = [(5, a, 0), (7, near_a, 0), (5, b, 1), (9, near_b, 1), (9, near_b, 0)]
+    table = spark.createDataFrame([(*r, "clash") for r in rows], VECTORS)
+    got = Counter(map(tuple, embedding_dedup(table).collect()))
+    assert got == Counter([(5, 1, 5, True), (7, 1, 5, False), (5, 1, 5, True), (9, 1, 5, False), (9, 0, 9, True)])
+    found = nearest_neighbours(table, F.col("vec_id") == 5, k=2, relaxation=1.0).collect()
+    assert Counter((r.query_id, r["rank"], r.vec_id) for r in found) == Counter([(5, 1, 7), (5, 2, 5), (5, 1, 9), (5, 2, 9)])
+
+
 def test_no_vectors(spark):
     none = spark.createDataFrame([], VECTORS)
     assert embedding_dedup(none).collect() == []

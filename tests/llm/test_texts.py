@@ -4,6 +4,7 @@ made-up texts, against the tokenizers library and brute force."""
 import itertools
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -81,25 +82,50 @@ def test_code_lengths_are_those_of_the_context_tree():
     """A byte-by-byte reading of the tree gives the compiled lengths."""
     text = "banana bandana "
     data, _ = language.text_bytes([text])
-    key, n = np.unique(language.windows(data, 256), return_counts=True)
+    key, n = np.unique(language.windows(data), return_counts=True)
     model = language.LanguageModel(pd.DataFrame({"language": "x", "window": key, "n": n}))
-    codes = model.symbol[data].tolist()
-    grams = [tuple(codes[i - 3 : i + 1]) for i in range(3, len(codes))]
+    grams = [tuple(data[i - 3 : i + 1].tolist()) for i in range(3, len(data))]
 
-    def probability(context, symbol):
+    def probability(context, byte):
         seen = [g[-1] for g in grams if g[3 - len(context) : 3] == context]
-        shorter = (lambda s: probability(context[1:], s)) if context else (lambda s: 1 / language.SYMBOLS)
+        shorter = (lambda b: probability(context[1:], b)) if context else (lambda b: 1 / 256)
         if not seen:
-            return shorter(symbol)
-        kinds, rest = set(seen), sum(shorter(s) for s in range(language.SYMBOLS) if s not in seen)
-        escape = len(kinds) / (len(seen) + len(kinds)) if rest > 0 else 0
-        return seen.count(symbol) / len(seen) * (1 - escape) if symbol in kinds else escape * shorter(symbol) / rest
-
-    probe = "bananas"
-    codes_of_probe = model.symbol[language.text_bytes([probe])[0]].tolist()
-    expected = -sum(np.log2(probability(tuple(codes_of_probe[i - 3 : i]), codes_of_probe[i])) for i in range(3, len(codes_of_probe)))
+            return shorter(byte)
+        kinds = set(seen)
+        escape = len(kinds) / (len(seen) + len(kinds))
+        return seen.count(byte) / len(seen) * (1 - escape) if byte in kinds else escape * shorter(byte) / (1 - sum(map(shorter, kinds)))
+
+    probe = "bananas é"
+    codes = language.text_bytes([probe])[0].tolist()
+    expected = -sum(np.log2(probability(tuple(codes[i - 3 : i]), codes[i])) for i in range(3, len(codes)))
     got = model.code_lengths(["", probe, ""])[:, 0]
-    assert got == pytest.approx([0, expected, 0], rel=1e-5)
+    assert got == pytest.approx([0, expected, 0], rel=1e-9)
+    assert sum(probability((97, 110), b) for b in range(256)) == pytest.approx(1)
+
+
+def test_rare_scripts_keep_their_languages_apart(spark):
+    """Two made-up Cyrillic languages with few texts among a large Latin one."""
+    rng = random.Random(5)
+    kinds = {"aa": (["the", "ing", "er", "sh"], 1500), "ru": (["про", "ст", "ый", "ого"], 20), "uk": (["при", "сь", "ій", "ого"], 20)}
+    docs = spark.createDataFrame([(words_of(rng, s, 30), name) for name, (s, n) in kinds.items() for _ in range(n)], "text string, lang string")
+    model = language.train(docs)
+    fresh = [(words_of(rng, kinds[name][0], 8), name) for name in ("ru", "uk") for _ in range(100)]
+    found, _ = model.predict([t for t, _ in fresh])
+    assert sum(a == b for a, (_, b) in zip(found, fresh)) >= 190
+
+
+@pytest.mark.parametrize("text", ["½", "5²", "Ⅷ", "12 !?", "_", "\u0301"])
+def test_signs_that_are_no_letters(spark, text):
+    docs = spark.createDataFrame([("some words", "aa"), ("других слов", "bb")], "text string, lang string")
+    assert language.train(docs).predict([text, "x", "ªº"])[0][0] == "und"
+
+
+def test_long_clauses_take_linear_time():
+    """One made-up text of a million words without a full stop."""
+    grammar = toxicity.Grammar({})
+    start = time.process_time()
+    assert grammar.score("word " * 1_000_000) == pytest.approx(grammar.score(""), abs=1e-9)
+    assert time.process_time() - start < 20
 
 
 def test_toxicity_learns_stems_and_weighs_clauses(spark):
