@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pipewatch.llm import blocks
+from pipewatch.llm import blocks, mixing
 from pipewatch.llm.embedding_dedup import embedding_dedup
 from pipewatch.llm.mixing import mix_sources, shared_out
 from pipewatch.llm.nearest import nearest_neighbours
@@ -111,6 +111,23 @@ def test_mix_meets_its_targets(docs):
     assert all(abs(taken[s] - target[s]) <= max(1, 0.002 * target[s]) for s in sizes)
 
 
+def test_a_long_text_on_the_threshold(spark, monkeypatch):
+    """One text holds most of its source's words, wherever the threshold falls. The
+    tables that scans are counted by have columns of clashing names."""
+    rows = [(i, "w " * (4000 if i == 7 else 1 + i % 9), "a", i) for i in range(800)] + [(2000 + i, "w " * 5, "b", i) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, plan int")
+    scans, plain = [], mixing.with_plan
+    monkeypatch.setattr(mixing, "with_plan", lambda *args: scans.append(1) or plain(*args))
+    for weights in ((1.0, 1.0), (1.0, 2.0), (2.0, 1.0), (1.0, 5.0)):
+        scans.clear()
+        taken, target = Counter(), {}
+        for r in mix_sources(docs, weights=weights).collect():
+            taken[r.source] += r["size"] * r.copies
+            target[r.source] = r.target
+        assert all(abs(taken[s] - target[s]) <= max(5, 0.002 * target[s]) for s in target), (weights, taken, target)
+        assert len(scans) <= 1 + mixing.LEVELS * mixing.ROUNDS / 2
+
+
 def test_shares_are_cut_off_and_shared_again():
     assert shared_out(100, [70, 20, 10], [1, 2, 3], 3) == pytest.approx([70 / 3, 140 / 3, 30])
     assert shared_out(0, [0, 0], [1, 1], 3) == [0, 0]
