@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from pipewatch.llm import bpe, language, mixing, ngram_join, queries, toxicity
 from pipewatch.session import job_folder, new_run_id
 
+CERTAIN = 0.9999
+LONG_TEXT = 100
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents that are likelier toxic than not."""
@@ -21,16 +24,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Removes documents without any language, and fills in missing languages.
+    """Removes documents without any language, fills in missing languages, and
+    corrects those that the text contradicts.
 
-    Short texts are seldom certain, so a low score alone removes nothing. If no
-    document tells its language, all that hold a letter stay as they are."""
+    Short texts are seldom certain, so a low score alone removes nothing, and only
+    a score of CERTAIN on a text of LONG_TEXT characters overrules a document's own
+    `lang`. If no document tells its language, all that hold a letter stay as they
+    are."""
     model = queries.language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("found", language.identify(spark, "text", model))
     known = found.where(F.col("found.lang") != language.UNDETERMINED)
-    return known.withColumn("lang", F.coalesce("lang", "found.lang")).drop("found")
+    overruled = (F.col("found.score") >= CERTAIN) & (F.char_length("text") >= LONG_TEXT)
+    return known.withColumn("lang", F.when(overruled, F.col("found.lang")).otherwise(F.coalesce("lang", "found.lang"))).drop("found")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
