@@ -1,28 +1,31 @@
 """Allowing and blocking web pages by rules and by what their paths look like.
 
-Pages that a rule fits are judged by it, and also teach the rest: the paths of
-each host form a tree of templates, and a template whose pages are mostly known
-to be blocked is rejected as a whole.
+Pages that a rule fits are judged by it, and also teach the rest: the parts of
+each host's paths form a tree of templates, and a template whose pages are mostly
+known to be blocked is rejected as a whole. The tree grows wherever blocked pages
+lie among others, however deep that is.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pipewatch.session import storage_root
 
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-DEPTH = 3
-#: A segment keeps its name if this share of its siblings' pages, and this many, have it.
-LEAST_SHARE = 0.02
+#: A folder with fewer pages than this is a wildcard.
 LEAST_PAGES = 5
-#: Siblings merge if their shares of blocked pages differ by fewer standard errors.
+#: So is one whose share of blocked pages differs from that of the folder above by fewer standard errors.
 DIFFERENCE = 2.0
+#: The others merge if their shares lie in the same of so many bands, in each of which a share varies about as much.
+BANDS = 8
 #: Pages that a template borrows from its parent, and the purity that rejects it.
 BORROWED = 5.0
 PURITY = 0.6
@@ -57,34 +60,46 @@ def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
 
 
 def grow(paths: DataFrame, depth: int) -> DataFrame:
-    """Extends every row's `template` by the next segment of its path and
-    updates `purity`, the smoothed share of blocked pages below the template."""
-    segment = F.try_element_at("segments", F.lit(depth + 1))
-    rows = paths.withColumn("segment", F.coalesce(segment, F.lit("")))
+    """Extends every row's `template` by the next of its `folders` and updates
+    `purity`, the smoothed share of blocked pages below the template.
+
+    Folders that say nothing of their own become one wildcard. Those that differ
+    from the folder above merge with the ones like them, and share what lies below.
+    No step orders or compares the folders of a branch among themselves."""
     branch = ["host", "template"]
-    counts = rows.groupBy(*branch, "segment").agg(F.sum("pages").alias("n"))
-    # Saved, so that a host with most of the paths can be split in the join.
-    totals = counts.groupBy(*branch).agg(F.sum("n").alias("total")).checkpoint()
-    common = counts.join(totals, branch).where((F.col("n") >= LEAST_PAGES) & (F.col("n") >= LEAST_SHARE * F.col("total")))
-    rows = rows.join(common.select(*branch, "segment", F.lit(True).alias("common")), [*branch, "segment"], "left")
-    name = F.when(F.col("segment") == "", "").when(F.col("common"), F.col("segment")).otherwise("*")
-    rows = rows.withColumn("child", name).drop("segment", "common")
-
-    # There are 1 / LEAST_SHARE + 2 children at most. In order of their share of
-    # blocked pages, a child joins the one before it unless they clearly differ.
-    children = rows.groupBy(*branch, "child").agg(F.sum("pages").alias("n"), F.sum("blocked").alias("bad"), F.first("purity").alias("above"))
-    children = children.withColumn("share", F.col("bad") / F.col("n"))
-    siblings = Window.partitionBy(*branch).orderBy("share", "child")
-    n, share = F.lag("n").over(siblings), F.lag("share").over(siblings)
-    pooled = (F.col("bad") + n * share + 1) / (F.col("n") + n + 2)
-    error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("n") + 1 / n))
-    apart = F.coalesce((F.col("share") - share > DIFFERENCE * error).cast("int"), F.lit(0))
-    children = children.withColumn("apart", apart).withColumn("merged", F.sum("apart").over(siblings))
-    group = Window.partitionBy(*branch, "merged")
-    purity = (F.sum("bad").over(group) + BORROWED * F.col("above")) / (F.sum("n").over(group) + BORROWED)
-    judged = children.select(*branch, "child", purity.alias("purity"))
-    grown = rows.drop("purity").join(judged, [*branch, "child"])
-    return grown.withColumn("template", F.concat("template", F.lit("/"), "child")).drop("child")
+    rows = paths.withColumn("folder", F.col("folders")[depth])
+    folders = rows.groupBy(*branch, "folder").agg(F.sum("pages").alias("n"), F.sum("blocked").alias("bad"), F.first("purity").alias("above")).checkpoint()
+    # Saved, so that a host with most of the folders can be split in the joins.
+    totals = folders.groupBy(*branch).agg((F.sum("bad") / F.sum("n")).alias("usual")).checkpoint()
+    share, usual = F.col("bad") / F.col("n"), F.col("usual")
+    apart = (F.col("n") >= LEAST_PAGES) & (F.abs(share - usual) > DIFFERENCE * F.sqrt(usual * (1 - usual) / F.col("n")))
+    band = F.when(apart, F.floor(F.asin(F.sqrt(share)) / (math.pi / 2) * BANDS)).otherwise(-1)
+    banded = folders.join(totals, branch).withColumn("band", band)
+    merged = banded.groupBy(*branch, "band").agg(F.count("*").alias("folders"), F.min("folder").alias("first"), F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.first("above").alias("above"))
+    name = F.when(F.col("folders") == 1, F.col("first")).when(F.col("band") < 0, "*").otherwise(F.concat("first", F.lit("|*")))
+    judged = merged.select(*branch, "band", name.alias("name"), ((F.col("bad") + BORROWED * F.col("above")) / (F.col("n") + BORROWED)).alias("purity")).checkpoint()
+    children = banded.select(*branch, "band", "folder").join(judged, [*branch, "band"]).drop("band")
+    grown = rows.drop("purity").join(children, [*branch, "folder"])
+    return grown.withColumn("template", F.concat("template", F.lit("/"), "name")).select(*paths.columns)
+
+
+def template_tree(paths: DataFrame) -> DataFrame:
+    """(host, folders, template, purity) of (host, folders, pages, blocked)."""
+    hosts = paths.groupBy("host").agg((F.sum("blocked") / (F.sum("pages") + BORROWED)).alias("purity")).checkpoint()
+    growing = paths.join(hosts, "host").withColumn("template", F.lit("")).checkpoint()
+    done, depth = [], 0
+    while True:
+        # A branch is worth splitting if some of its pages are blocked, but not all.
+        deeper = F.size("folders") > depth
+        mixed = growing.where(deeper).groupBy("host", "template").agg(F.sum("pages").alias("n"), F.sum("blocked").alias("bad"))
+        mixed = mixed.where((F.col("n") >= 2 * LEAST_PAGES) & (F.col("bad") > 0) & (F.col("bad") < F.col("n"))).select("host", "template", F.lit(True).alias("mixed")).checkpoint()
+        if mixed.isEmpty():
+            done.append(growing)
+            return reduce(DataFrame.unionByName, done).select("host", "folders", "template", "purity")
+        marked = growing.join(mixed, ["host", "template"], "left").withColumn("mixed", F.col("mixed").isNotNull() & deeper)
+        done.append(marked.where(~F.col("mixed")).drop("mixed"))
+        growing = grow(marked.where("mixed").drop("mixed"), depth).checkpoint()
+        depth += 1
 
 
 def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -92,22 +107,16 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
 
     The longest fitting rule decides. Without one, the page's template does: it
     is blocked if the share of pages known to be blocked, smoothed towards that
-    of the branch above, reaches PURITY. Segments that few pages share are
-    wildcards, and so is all below DEPTH segments. Null and malformed addresses
-    have an empty host and path, and are allowed unless most of their kind are
-    blocked.
+    of the branch above, reaches PURITY. Null and malformed addresses have an empty
+    host and path, and are allowed unless most of their kind are blocked.
     """
     storage_root(pages.sparkSession)
     parsed = pages.select(F.col(key), host_of(url).alias("host"), path_of(url).alias("path"))
     ruled = parsed.withColumn("ruling", fitting_rule(F.col("host"), F.col("path"), rules))
     blocked = F.coalesce((F.col("ruling.verdict") == "block").cast("long"), F.lit(0))
     # The path starts with a slash, so its first part is empty.
-    segments = F.slice(F.split("path", "/"), 2, DEPTH)
-    paths = ruled.groupBy("host", segments.alias("segments")).agg(F.count("*").alias("pages"), F.sum(blocked).alias("blocked"))
-    hosts = paths.groupBy("host").agg((F.sum("blocked") / (F.sum("pages") + BORROWED)).alias("purity")).checkpoint()
-    tree = paths.join(hosts, "host").withColumn("template", F.lit(""))
-    for depth in range(DEPTH):
-        tree = grow(tree, depth).checkpoint()
-    judged = ruled.withColumn("segments", segments).join(tree.select("host", "segments", "template", "purity"), ["host", "segments"])
+    folders = F.slice(F.split("path", "/"), F.lit(2), F.length("path") + 1)
+    paths = ruled.groupBy("host", folders.alias("folders")).agg(F.count("*").alias("pages"), F.sum(blocked).alias("blocked"))
+    judged = ruled.withColumn("folders", folders).join(template_tree(paths), ["host", "folders"])
     verdict = F.coalesce("ruling.verdict", F.when(F.col("purity") >= PURITY, "block").otherwise("allow"))
     return judged.select(key, "host", "path", F.col("ruling.rule").alias("rule"), verdict.alias("verdict"), "template", "purity")

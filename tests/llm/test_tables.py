@@ -166,3 +166,15 @@ def test_url_verdicts(spark):
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(spark.createDataFrame(rows, "page_id long, url string"), rules=rules).where("page_id < 100").collect()}
     assert got == dict(enumerate(urls.values()))
     assert judge_urls(spark.createDataFrame([], "page_id long, url string")).collect() == []
+
+
+def test_deep_sections_are_rejected(spark):
+    """A made-up host: what lies in its deepest `ads` folders is known to be blocked
+    for most pages, under ever other names above, and rare among all pages."""
+    rules = [Rule("h.org", f"/a/b/{i}/d/ads/old", "block") for i in range(10)]
+    urls = [f"x://h.org/a/b/{i}/d/ads/old{j}" for i in range(10) for j in range(4)]
+    urls += [f"x://h.org/a/b/{i}/d/{part}/{j}" for i in range(10) for part in ("news", "shop") for j in range(60)]
+    probes = {"x://h.org/a/b/3/d/ads/new": "block", "x://h.org/a/b/99/d/shop/new": "allow", "x://h.org/a/b/3/d/news/new": "allow", "x://h.org/ads": "allow", "x://g.org/a/b/3/d/ads/new": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*probes, *urls])), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, rules=rules).where(f"page_id < {len(probes)}").collect()}
+    assert got == dict(enumerate(probes.values()))
