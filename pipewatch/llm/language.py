@@ -116,7 +116,7 @@ class LanguageModel:
         """Bits that each text takes under each language (texts x languages)."""
         data, starts = text_bytes(texts)
         # Texts repeat most of their windows, so each is looked up once.
-        found, at = np.unique(windows(data), return_inverse=True)
+        at, found = pd.factorize(windows(data))
         ends = np.r_[starts[1:], len(data)] - ORDER
         edges = np.minimum(np.c_[starts, ends].ravel(), len(at))
         out = np.zeros((len(texts), len(self.languages)))
