@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pipewatch.session import storage_root
+from pipewatch.session import job_folder, new_run_id
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,12 +17,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest id. The rounds grow with the logarithm of a chain's length. Every
     step is an aggregate, or a join that adaptive execution can split, so one
     node may hold most of the links. Links with a null end are ignored.
+
+    Each round's links are written and read again: a checkpoint would keep the
+    planner's size estimate, which every join squares, until planning stalls.
     """
-    storage_root(links.sparkSession)
+    spark = links.sparkSession
+    folder = job_folder(spark, "components")
+
+    def stored(edges: DataFrame) -> DataFrame:
+        path = f"{folder}/{new_run_id()}"
+        edges.write.parquet(path)
+        return spark.read.schema(edges.schema).parquet(path)
+
     a, b = (F.col(c) for c in links.columns[:2])
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(a.isNotNull() & b.isNotNull())
     loops = edges.where("u = v").distinct()
-    edges = edges.where("u <> v").distinct().checkpoint()
+    edges = stored(edges.where("u <> v").distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         near = both.groupBy("u").agg(
@@ -39,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("v").alias("u"), F.col("low").alias("v")).distinct().checkpoint()
         )
         lowest = raised.groupBy("u").agg(F.min("v").alias("low")).checkpoint()
-        edges = (
+        edges = stored(
             raised.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-            .unionByName(lowest.select("u", F.col("low").alias("v"))).distinct().checkpoint()
+            .unionByName(lowest.select("u", F.col("low").alias("v"))).distinct()
         )

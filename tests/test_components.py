@@ -24,3 +24,14 @@ def test_stars_loops_repeats_and_nulls(spark):
 
 def test_no_links(spark):
     assert components(spark, []) == {}
+
+
+def test_rounds_do_not_inflate_size_estimates(spark):
+    """A chain whose links come with a large size estimate, as joins leave it."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(150)], "a long, b long").checkpoint()
+    for _ in range(4):
+        links = links.join(links.select("a"), "a").checkpoint()
+    found = connected_components(links)
+    assert {r.node: r.component for r in found.collect()} == {i: 0 for i in range(151)}
+    bits = lambda df: int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()).bit_length()
+    assert bits(found) < 2 * bits(links)
