@@ -2,8 +2,9 @@
 
 MinHash banding finds who may be similar, full n-gram sets decide. Texts with
 equal sets are one text with copies; a text's set travels only if it shares a
-band with another, once per block of a large group. Rows are told apart by
-numbers of their own, since keys may repeat or be missing.
+band with another. Texts that share bands, directly or through others, are
+compared all at once if that takes fewer comparisons than going band by band.
+Rows are told apart by numbers of their own, since keys may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -140,7 +141,13 @@ def jaccard_links(a: pd.DataFrame, b: pd.DataFrame, threshold: float) -> np.ndar
         present[rows[i:j], column[i:j] - left] = 1
         common += present[: len(a)] @ present[len(a) :].T
     common = common.astype(np.float64)
-    return common / (sizes[0][:, None] + sizes[1][None, :] - common) >= threshold
+    link = common / (sizes[0][:, None] + sizes[1][None, :] - common) >= threshold
+    # Compared band by band, a pair counts in the first band that it shares.
+    if link.any() and a["band"].iat[0] > 0:
+        left, right = np.stack(a["bands"].to_numpy()), np.stack(b["bands"].to_numpy())
+        for earlier in range(a["band"].iat[0]):
+            link &= left[:, earlier, None] != right[None, :, earlier]
+    return link
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -152,6 +159,27 @@ def numbered(docs: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def candidates(sets: DataFrame) -> DataFrame:
+    """(key, id, weight, band) of (rep, grams, bands): every two sets that share
+    a band meet under some key.
+
+    Sets that share bands, directly or through others, form a component. A dense
+    one, as of many near copies, meets whole under one key, with band -1. In a
+    loose one, as of texts that overlap in a chain, the sets of each shared band
+    meet under a key of their own. The choice falls on fewer comparisons."""
+    banded = sets.select(F.posexplode("bands").alias("band", "hash"), "rep")
+    heads = banded.groupBy("band", "hash").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1").checkpoint()
+    shared = banded.join(heads.drop("n"), ["band", "hash"]).checkpoint()
+    near = connected_components(shared.select("rep", "head")).checkpoint()
+    square = F.col("n").cast("double") * F.col("n")
+    by_band = heads.join(near, F.col("head") == F.col("node")).groupBy("component").agg(F.sum(square).alias("by_band"))
+    loose = near.groupBy("component").agg(F.count("*").alias("n")).join(by_band, "component").where(square > F.col("by_band")).select("component")
+    apart = near.join(loose, "component").select(F.col("node").alias("rep")).checkpoint()
+    whole = near.join(loose, "component", "left_anti").select(F.col("component").alias("key"), F.col("node").alias("rep"), F.lit(-1).alias("band"))
+    single = shared.join(apart, "rep").select(F.xxhash64("band", "hash").alias("key"), "rep", "band")
+    return whole.unionByName(single).join(sets.select("rep", "grams"), "rep").select("key", F.col("rep").alias("id"), F.col("grams").alias("weight"), "band")
+
+
 def near_copies(texts: DataFrame, words: int, threshold: float) -> DataFrame:
     """(row, id, class_id, n_links, first) of (row, id, text). `first` is true
     for one row of each class, one with the smallest id, and for rows without
@@ -163,20 +191,16 @@ def near_copies(texts: DataFrame, words: int, threshold: float) -> DataFrame:
         F.min("row").alias("rep"), F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("lead"),
         F.count("*").alias("copies"), F.first("grams").alias("grams"), F.first("bands").alias("bands"),
     ).checkpoint()
-    banded = sets.select(F.posexplode("bands").alias("band", "hash"), "rep")
-    heads = banded.groupBy("band", "hash").agg(F.min("rep").alias("head"), F.count("*").alias("n")).where("n > 1").checkpoint()
-    near = connected_components(banded.join(heads, ["band", "hash"]).select("rep", "head")).checkpoint()
-    # Whoever shares bands, directly or through others, is compared in full.
-    members = near.join(sets.select(F.col("rep").alias("node"), "grams", "copies"), "node").select(
-        F.col("component").alias("key"), F.col("node").alias("id"), F.col("grams").alias("weight"), "copies"
-    ).checkpoint()
+    members = candidates(sets).checkpoint()
+    compared = sets.join(members.select(F.col("id").alias("rep")), "rep", "left_semi").select(F.col("rep").alias("row"), "copies", "bands")
 
     def full_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "set": [g.astype(np.int64) for g in chunked_sets(batch["text"], words)]})
+            found = [g.astype(np.int64) for g in chunked_sets(batch["text"], words)]
+            yield pd.DataFrame({"id": batch["row"], "copies": batch["copies"], "bands": batch["bands"], "set": found})
 
-    payload = texts.select(F.col("row").alias("id"), "text").join(members.select("id", "copies"), "id").mapInPandas(full_sets, "id long, copies long, set array<long>")
-    links = linked_rows(members.select("key", "id", "weight"), payload, lambda a, b: jaccard_links(a, b, threshold)).withColumnRenamed("id", "rep").checkpoint()
+    payload = texts.select("row", "text").join(compared, "row").mapInPandas(full_sets, "id long, copies long, bands array<long>, set array<long>")
+    links = linked_rows(members, payload, lambda a, b: jaccard_links(a, b, threshold)).withColumnRenamed("id", "rep").checkpoint()
     leads = links.join(sets.select("rep", "lead"), "rep").groupBy("component").agg(F.min("lead").alias("class_lead"))
     linked = links.join(leads, "component").select("rep", "links", "class_lead")
     classes = sets.select(*same, "rep", "copies", "lead").join(linked, "rep", "left").select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pipewatch.llm import bpe, language, toxicity
-from pipewatch.llm.ngram_join import band_shape, drop_near_copies, ngram_jaccard_join
+from pipewatch.llm.ngram_join import band_shape, candidates, drop_near_copies, ngram_jaccard_join, signatures
 from pipewatch.llm.token_counts import token_count
 
 # Invented texts: odd white space, scripts, repeats, special tokens, long words.
@@ -212,3 +212,19 @@ def test_rows_that_share_a_key_or_have_none(spark):
 def test_band_shape_reaches_its_recall():
     bands, rows = band_shape(0.8, 0.995, 0.1)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.995 and 1 - (1 - 0.4**rows) ** bands <= 0.1
+
+
+def test_chains_are_compared_band_by_band(spark):
+    """Made-up texts that each overlap with the next, and near copies of one text."""
+    chain = [" ".join(f"w{i * 6 + j}" for j in range(100)) for i in range(100)]
+    copies = [" ".join([*(f"c{j}" for j in range(100)), f"end{i}"]) for i in range(40)]
+    docs = spark.createDataFrame(list(enumerate(chain + copies)), "row long, text string").withColumn("id", F.col("row"))
+    sets = signatures(docs, 5, 0.8).withColumnRenamed("row", "rep").checkpoint()
+    near = candidates(sets).checkpoint()
+    met = Counter(r.key for r in near.where("id < 100").collect())
+    shared = Counter((i, h) for r in sets.where("rep < 100").collect() for i, h in enumerate(r.bands))
+    pairs = lambda sizes: sum(n * (n - 1) // 2 for n in sizes.values())
+    assert 0 < pairs(met) <= pairs(shared) < 100 * 99 // 2
+    assert near.where("id >= 100").groupBy("id").count().where("count > 1").isEmpty()
+    got = {r.row: (r.class_id, r.n_links) for r in ngram_jaccard_join(docs, key="row").collect()}
+    assert got == {i: (0, 1 if i in (0, 99) else 2) for i in range(100)} | {i: (100, 39) for i in range(100, 140)}
