@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pipewatch import schemas
+from pipewatch.operators.history import unique_events
 from pipewatch.session import new_run_id
 from pipewatch.sources.store import content_label, stored_in_range
 
@@ -75,15 +76,17 @@ class HistoryStore:
             return label
         attempt = new_run_id()
         stamp = F.lit(attempt).alias(ATTEMPT)
-        new_events = events.where(F.col("id").isNotNull()).dropDuplicates(["id"]).join(
+        new_events = unique_events(events.where(F.col("id").isNotNull())).join(
             stored_in_range(self.events(), events).select("id"), "id", "left_anti"
         )
         # A batch holding two values for one key keeps one of them, the same one on every rerun.
-        batch_tasks = tasks.where(F.col("id").isNotNull()).groupBy("id").agg(F.max(F.struct("task_id", "name", "host")).alias("t")).select(
+        # Few keys repeat, so rows are dealt out by key before they are sorted.
+        batch_tasks = tasks.where(F.col("id").isNotNull()).repartition("id").groupBy("id").agg(F.max(F.struct("task_id", "name", "host")).alias("t")).select(
             "id", "t.*"
         )
         batch_params = (
             parameters.where(F.col("task_id").isNotNull() & F.col("name").isNotNull())
+            .repartition("task_id", "name")
             .groupBy("task_id", "name")
             .agg(F.max("value").alias("value"))
         )

@@ -8,6 +8,7 @@ import pytest
 
 from pipewatch import schemas
 from pipewatch.functions.logs import DEFAULT_WORKSPACE_ROOT
+from pipewatch.operators.history import unique_events
 from pipewatch.sources import store
 from pipewatch.sources.history_store import HistoryStore
 from pipewatch.streaming.alerts import AlertSink
@@ -111,3 +112,10 @@ def test_reads_after_compaction_touch_one_run(spark, tmp_path):
     assert rows() == [(0, 9), *before[1:]]
     (tmp_path / "generations" / "9-half-written").mkdir()
     assert rows() == [(0, 9), *before[1:]]
+
+
+def test_copies_of_events_are_sought_after_dealing_rows_out(spark):
+    found = unique_events(events(spark, (1, 7, "RUNNING", 0), (1, 7, "RUNNING", 0), (2, 7, "DONE", 1)))
+    above, below = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
+    assert sorted(r.id for r in found.collect()) == [1, 2]
