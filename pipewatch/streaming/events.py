@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from pipewatch import schemas
 from pipewatch.functions import history as H
+from pipewatch.operators.history import unique_events
 from pipewatch.session import new_run_id
 from pipewatch.sources.store import stored_in_range
 
@@ -76,7 +77,7 @@ class EventSink:
             return
         attempt = new_run_id()
         stamp = F.lit(attempt).alias(ATTEMPT)
-        fresh = batch.dropDuplicates(["id"]).join(stored_in_range(self.events(), batch).select("id"), "id", "left_anti")
+        fresh = unique_events(batch).join(stored_in_range(self.events(), batch).select("id"), "id", "left_anti")
         fresh.select(*schemas.TASK_EVENTS.fieldNames(), stamp).write.mode("append").partitionBy(ATTEMPT).parquet(f"{self.root}/events")
         if self.tasks is not None:
             new = self.spark.read.parquet(f"{self.root}/events").where(F.col(ATTEMPT) == attempt)
