@@ -61,8 +61,8 @@ def _write(df: DataFrame, root: str, keys: Sequence[str], covered: DataFrame | N
         scope = covered if covered is not None else df
         commits = scope.select(*keys).distinct().withColumn(RUN, F.lit(run))
     else:
-        commits = spark.range(1).select(F.lit(run).alias(RUN))
-    commits.coalesce(1).write.mode("append").parquet(f"{root}/commits")
+        commits = spark.range(0, 1, 1, 1).select(F.lit(run).alias(RUN))
+    commits.write.mode("append").parquet(f"{root}/commits")
     return run
 
 

@@ -106,7 +106,7 @@ def test_reads_after_compaction_touch_one_run(spark, tmp_path):
     before = rows()
     assert before == [(0, 3), (1, 3), (2, 3), (3, 4), (4, 5)]
     store.compact(spark, root, schema, ["id"])
-    runs = {re.search("_run[^/]*", f)[0] for f in store.read_latest(spark, root, schema, ["id"]).inputFiles()}
+    runs = {re.search("_run[^/]*", f)[0] for f in store.read_latest(spark, root, schema, ["id"]).inputFiles() if "/data/" in f}
     assert rows() == before and len(runs) == 1
     store.write_replacing(spark.range(1).selectExpr("id", "9L as value"), root, ["id"])
     assert rows() == [(0, 9), *before[1:]]
@@ -119,3 +119,15 @@ def test_copies_of_events_are_sought_after_dealing_rows_out(spark):
     above, below = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
     assert "Aggregate" in above and "Aggregate" not in below and "Sort" not in below
     assert sorted(r.id for r in found.collect()) == [1, 2]
+
+
+def test_covered_keys_are_not_gathered_in_one_task(spark, tmp_path):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        store.write_replacing(spark.range(1000), str(tmp_path), ["id"])
+    finally:
+        spark.conf.set(setting, before)
+    assert len(list((tmp_path / "commits").glob("part-*"))) > 1
+    assert store.read_latest(spark, str(tmp_path), spark.range(1).schema, ["id"]).count() == 1000
