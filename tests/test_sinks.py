@@ -12,7 +12,7 @@ from pipewatch.operators.history import unique_events
 from pipewatch.sources import store
 from pipewatch.sources.history_store import HistoryStore
 from pipewatch.streaming.alerts import AlertSink
-from pipewatch.streaming.triage import run_triage_stream
+from pipewatch.streaming.triage import Change, Claim, LinkedErrors, run_triage_stream
 
 STEP = f"{DEFAULT_WORKSPACE_ROOT}C000001_a/02_Logs/x.log"
 
@@ -131,3 +131,9 @@ def test_covered_keys_are_not_gathered_in_one_task(spark, tmp_path):
         spark.conf.set(setting, before)
     assert len(list((tmp_path / "commits").glob("part-*"))) > 1
     assert store.read_latest(spark, str(tmp_path), spark.range(1).schema, ["id"]).count() == 1000
+
+
+def test_a_step_log_without_spark_log_needs_no_state():
+    linked = LinkedErrors()  # without `init`, so any use of its state fails
+    claim = Claim(STEP, STEP, "KeyError: x", None, 1, False)
+    assert list(linked.handleInputRows((STEP,), iter([claim]), None)) == [Change(STEP, "KeyError: x", None, None)]
