@@ -19,12 +19,19 @@ from pyspark.sql import types as T
 from pipewatch import schemas
 from pipewatch.operators.history import unique_events
 from pipewatch.session import new_run_id
-from pipewatch.sources.store import content_label, stored_in_range
+from pipewatch.sources.store import content_label, parts_for, stored_in_range
 
 ATTEMPT = "_attempt"
 COMMIT_SCHEMA = T.StructType([T.StructField(ATTEMPT, T.StringType()), T.StructField("label", T.StringType())])
 
 
+def unstored_events(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """One row per event id of the batch that is not stored yet."""
+    known = stored_in_range(stored, batch).select("id")
+    parts = parts_for(batch, known)
+    return unique_events(batch, parts).join(known.repartition(parts, "id"), "id", "left_anti")
+
+
 class HistoryStore:
     TABLES = {
         "task_events": schemas.TASK_EVENTS,
@@ -76,9 +83,7 @@ class HistoryStore:
             return label
         attempt = new_run_id()
         stamp = F.lit(attempt).alias(ATTEMPT)
-        new_events = unique_events(events.where(F.col("id").isNotNull())).join(
-            stored_in_range(self.events(), events).select("id"), "id", "left_anti"
-        )
+        new_events = unstored_events(events.where(F.col("id").isNotNull()), self.events())
         # A batch holding two values for one key keeps one of them, the same one on every rerun.
         # Few keys repeat, so rows are dealt out by key before they are sorted.
         batch_tasks = tasks.where(F.col("id").isNotNull()).repartition("id").groupBy("id").agg(F.max(F.struct("task_id", "name", "host")).alias("t")).select(

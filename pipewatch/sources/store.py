@@ -26,6 +26,8 @@ from pipewatch.sources.files import file_system
 RUN = "_run"
 #: Streams compact their tables after so many batches.
 COMPACT_EVERY = 50
+#: Rows that one task gets to sort, join or group.
+PART_ROWS = 250_000
 
 
 def generation(root: str) -> str:
@@ -73,6 +75,12 @@ def stored_in_range(stored: DataFrame, batch: DataFrame, key: str = "id") -> Dat
     return stored.where(F.col(key).between(low, high))
 
 
+def parts_for(*tables: DataFrame) -> int:
+    """Into how many parts to deal out the rows of tables that meet in one step.
+    A task's memory then stays the same however large they are."""
+    return sum(t.count() for t in tables) // PART_ROWS + 1
+
+
 def read_latest(spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str] = ()) -> DataFrame:
     """The current content of a table written by `write_replacing`."""
     root, keys = generation(root), list(keys)

@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from pipewatch import schemas
 from pipewatch.functions import history as H
-from pipewatch.operators.history import unique_events
 from pipewatch.session import new_run_id
-from pipewatch.sources.store import stored_in_range
+from pipewatch.sources.history_store import unstored_events
+from pipewatch.sources.store import parts_for
 
 ATTEMPT = "_attempt"
 COMMITS = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField(ATTEMPT, T.StringType())])
@@ -34,6 +34,7 @@ RATE_DELTAS = T.StructType(
         T.StructField("failures", T.LongType()),
     ]
 )
+RATE_KEYS = ["hour_start", "name", "host"]
 
 
 def event_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
@@ -67,7 +68,7 @@ class EventSink:
     def hourly_rates(self) -> DataFrame:
         """Runs, failures and rate per (hour_start, name, host) of all stored events."""
         d = self._read("rate_deltas", RATE_DELTAS)
-        g = d.groupBy("hour_start", "name", "host").agg(F.sum("runs").alias("runs"), F.sum("failures").alias("failures"))
+        g = d.repartition(parts_for(d), *RATE_KEYS).groupBy(*RATE_KEYS).agg(F.sum("runs").alias("runs"), F.sum("failures").alias("failures"))
         return g.where((F.col("runs") > 0) | (F.col("failures") > 0)).select(
             "hour_start", "name", "host", "runs", "failures", H.ratio(F.col("failures"), F.col("runs")).alias("failure_rate")
         )
@@ -77,14 +78,19 @@ class EventSink:
             return
         attempt = new_run_id()
         stamp = F.lit(attempt).alias(ATTEMPT)
-        fresh = unique_events(batch).join(stored_in_range(self.events(), batch).select("id"), "id", "left_anti")
+        fresh = unstored_events(batch, self.events())
         fresh.select(*schemas.TASK_EVENTS.fieldNames(), stamp).write.mode("append").partitionBy(ATTEMPT).parquet(f"{self.root}/events")
         if self.tasks is not None:
             new = self.spark.read.parquet(f"{self.root}/events").where(F.col(ATTEMPT) == attempt)
-            dim = self.tasks.select(F.col("id").alias("task_id"), "name", "host")
+            parts = parts_for(new, self.tasks)
+            dim = self.tasks.select(F.col("id").alias("task_id"), "name", "host").repartition(parts, "task_id")
+            # Only the tasks are held in memory; their events, however many, pass by.
             deltas = (
-                new.join(dim, "task_id", "inner")
-                .groupBy(H.hour_start(F.col("ts")).alias("hour_start"), "name", "host")
+                new.repartition(parts, "task_id")
+                .join(dim.hint("shuffle_hash"), "task_id", "inner")
+                .select(H.hour_start(F.col("ts")).alias("hour_start"), "name", "host", "event_name")
+                .repartition(parts_for(new), *RATE_KEYS)
+                .groupBy(*RATE_KEYS)
                 .agg(H.count_status(F.col("event_name"), "RUNNING").alias("runs"), H.count_status(F.col("event_name"), "FAILED").alias("failures"))
             )
             deltas.select(*RATE_DELTAS.fieldNames(), stamp).write.mode("append").partitionBy(ATTEMPT).parquet(f"{self.root}/rate_deltas")

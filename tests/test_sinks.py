@@ -4,6 +4,7 @@ committed. All events and log lines here are made up for the tests."""
 import re
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from pipewatch import schemas
@@ -12,6 +13,7 @@ from pipewatch.operators.history import unique_events
 from pipewatch.sources import store
 from pipewatch.sources.history_store import HistoryStore
 from pipewatch.streaming.alerts import AlertSink
+from pipewatch.streaming.events import EventSink
 from pipewatch.streaming.triage import Change, Claim, LinkedErrors, run_triage_stream
 
 STEP = f"{DEFAULT_WORKSPACE_ROOT}C000001_a/02_Logs/x.log"
@@ -121,6 +123,21 @@ def test_copies_of_events_are_sought_after_dealing_rows_out(spark):
     assert sorted(r.id for r in found.collect()) == [1, 2]
 
 
+def test_a_large_batch_is_dealt_out_in_more_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "PART_ROWS", 100)
+    tasks = spark.createDataFrame([(i, f"t{i}", f"family {i % 3}", None) for i in range(300)], schemas.TASKS)
+    sink = EventSink(spark, str(tmp_path), tasks)
+    batch = events(spark, *((i, i % 300, "RUNNING" if i % 2 else "FAILED", i % 24) for i in range(1000)))
+    for batch_id in range(2):  # the second batch holds no new event
+        sink(batch, batch_id)
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in (tmp_path / "events").rglob("part-*")]
+    assert sum(sizes) == 1000 and max(sizes) < 200
+    assert len(list((tmp_path / "rate_deltas").rglob("part-*"))) > 5
+    rates = sink.hourly_rates().collect()
+    assert len(rates) == 24 and {(r.name[-1], r.hour_start.hour) for r in rates} == {(str(i % 3), i) for i in range(24)}
+    assert (sum(r.runs for r in rates), sum(r.failures for r in rates)) == (500, 500)
+
+
 def test_covered_keys_are_not_gathered_in_one_task(spark, tmp_path):
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     before = spark.conf.get(setting)
